@@ -67,3 +67,19 @@ def let(value: Column, body) -> Column:
     ``transform`` evaluates it once.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+# The same white-space set spelled out for RE2 (DuckDB SQL), whose \s is ASCII:
+# tab to carriage return, the separators U+001C..U+001F, space, next line,
+# no-break space, ogham space, the en quad to hair space block, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic space.
+RE2_WS_CLASS = (
+    r"\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+
+
+def clean_text_sql(col: str) -> str:
+    """DuckDB SQL text of ``clean_text`` over column ``col``."""
+    s = f"regexp_replace(coalesce({col}, ''), '^[{RE2_WS_CLASS}]+|[{RE2_WS_CLASS}]+$', '', 'g')"
+    return f"(CASE WHEN {s} = 'None' THEN '' ELSE {s} END)"

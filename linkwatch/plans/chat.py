@@ -9,6 +9,46 @@ from linkwatch.operators import sketches as SK
 from linkwatch.sources.tables import read_table
 
 
+
+# DuckDB SQL stating the result of some reports, over the same tables.
+CHAT_SCAN_SQL = """
+SELECT export_file, pos, event_id, room_id, origin_server_ts,
+       coalesce(content.body, '') AS body, coalesce(content.formatted_body, '') AS formatted_body
+FROM chat_messages
+"""
+
+VALIDATE_CHAT_EXPORT_SQL = """
+SELECT export_file, pos, event_id, room_id,
+       CASE WHEN content IS NULL THEN 'no content' WHEN room_id IS NULL THEN 'no room' ELSE 'no event' END AS reason
+FROM chat_messages
+WHERE content IS NULL OR room_id IS NULL OR event_id IS NULL
+"""
+
+MESSAGE_PERMALINKS_SQL = """
+SELECT export_file, pos, 'https://tchap.gouv.fr/#/room/' || room_id || '/' || event_id AS msg_link
+FROM chat_messages
+"""
+
+CROSS_EXPORT_REPEATS_SQL = """
+SELECT event_id, count(DISTINCT export_file) AS files, count(*) AS rows, min(export_file) AS first_file
+FROM chat_messages
+WHERE event_id IS NOT NULL
+GROUP BY event_id
+HAVING count(*) > 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH lines AS (
+  SELECT export_file, pos, max(origin_server_ts) AS ts FROM chat_messages GROUP BY export_file, pos
+), runs AS (
+  SELECT export_file, pos, ts,
+         max(ts) OVER (PARTITION BY export_file ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM lines
+)
+SELECT export_file, pos, prev - ts AS lag_ms FROM runs WHERE prev > ts
+"""
+
+
 def _chat(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "chat_messages")
 

@@ -8,9 +8,40 @@ from linkwatch.operators import answers as A
 from linkwatch.operators import complete as C
 from linkwatch.operators import taxonomy as T
 from linkwatch.operators.watch import kept_rows
+from linkwatch.functions.text import clean_text_sql
 from linkwatch.sources.tables import read_table
 
 
+
+# DuckDB SQL stating the result of some reports, over the same tables.
+SECTION_ORDER_SQL = """
+SELECT Rubrique, Ordre, CAST(row_number() OVER (ORDER BY Ordre ASC NULLS LAST, Rubrique) AS INTEGER) AS rank
+FROM (SELECT Rubrique, min(Ordre) AS Ordre FROM taxonomy WHERE Rubrique IS NOT NULL GROUP BY Rubrique)
+"""
+
+SECTION_LABELS_SQL = """
+SELECT Rubrique, coalesce(list(Categories ORDER BY id) FILTER (WHERE Categories IS NOT NULL), []) AS labels
+FROM taxonomy
+WHERE Rubrique IS NOT NULL
+GROUP BY Rubrique
+"""
+
+TAXONOMY_MAPS_SQL = f"""
+WITH named AS (
+  SELECT id, {clean_text_sql("Categories")} AS name FROM taxonomy WHERE id IS NOT NULL
+)
+SELECT id, name, id = min(id) OVER (PARTITION BY name) AS is_primary FROM named WHERE name <> ''
+"""
+
+VOCABULARY_SQL = f"""
+WITH named AS (
+  SELECT id, {clean_text_sql("Categories")} AS name FROM taxonomy WHERE id IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY min(id)) AS INTEGER) AS ord, name
+FROM named WHERE name <> '' GROUP BY name
+"""
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 

@@ -10,9 +10,59 @@ from linkwatch.operators import pages as P
 from linkwatch.operators import watch as W
 from linkwatch.operators.taxonomy import category_names
 from linkwatch.operators.watch import month_of_date
+from linkwatch.functions.text import clean_text_sql
 from linkwatch.sources.tables import read_table
 
 
+
+_CLEAN_LINK = clean_text_sql("Lien_article")
+_CLEAN_TRAITEMENT = clean_text_sql("Traitement")
+
+# DuckDB SQL stating the result of some reports, over the same tables.
+CLEAN_TEXT_SQL = f"""
+SELECT id, {clean_text_sql("Titre_article")} AS Titre_article, {_CLEAN_LINK} AS Lien_article,
+       {clean_text_sql("Resume")} AS Resume, {_CLEAN_TRAITEMENT} AS Traitement
+FROM watch_rows
+"""
+
+TODO_ROWS_SQL = f"SELECT id FROM watch_rows WHERE {_CLEAN_TRAITEMENT} = ''"
+
+KEPT_ROWS_SQL = "SELECT id FROM watch_rows WHERE A_garder AND Lien_veille = ''"
+
+FALLBACK_TEXT_SQL = f"""
+SELECT id, concat_ws(chr(10), nullif({clean_text_sql("Titre_article")}, ''), nullif({clean_text_sql("Resume")}, '')) AS text
+FROM watch_rows
+"""
+
+STORED_LINK_REPEATS_SQL = f"""
+SELECT link, count(*) AS rows, list(id ORDER BY id) AS ids
+FROM (SELECT id, {_CLEAN_LINK} AS link FROM watch_rows)
+WHERE link <> ''
+GROUP BY link
+HAVING count(*) >= 2
+"""
+
+WORKING_PAGES_SQL = """
+SELECT url, html FROM page_snapshots WHERE status BETWEEN 1 AND 399 AND html IS NOT NULL AND html <> ''
+"""
+
+DOMAIN_REACHABILITY_SQL = """
+SELECT host, count(*) AS pages,
+       count(*) FILTER (WHERE w) AS working,
+       count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status = 0) AS no_answer,
+       CAST(count(*) FILTER (WHERE w) AS DOUBLE) / count(*) AS share
+FROM (
+  SELECT lower(CASE WHEN starts_with(url, 'www.') THEN regexp_extract(url, '^([^/?#:]*)', 1)
+                    WHEN contains(url, '://') THEN regexp_extract(url, '^.*?://([^/?#:]*)', 1) END) AS host,
+         coalesce(status BETWEEN 1 AND 399 AND html IS NOT NULL AND html <> '', false) AS w,
+         status
+  FROM page_snapshots
+)
+GROUP BY host
+"""
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 

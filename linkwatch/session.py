@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Single-machine session without a setting: a fresh folder of its own.
+        own = tempfile.mkdtemp(prefix="linkwatch-")
+        spark.sparkContext.setCheckpointDir(own)
+        return own
     raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder for their tables")
 
 
