@@ -25,7 +25,7 @@ TRAILING_PUNCT = ".,;"
 _COMMENT = r"(?s)<!--.*?(-->|\z)"
 _MX_REPLY = r"(?is)<mx-reply\b[^>]*>(.*?</mx-reply\s*>|.*)"
 _ANCHOR = r"(?is)<a(\s[^>]*)?>(.*?)</a\s*>"
-_HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
+_HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
 TAG = r"<[a-zA-Z/!?][^>]*>"
 # What a removed node becomes: a tag of its own, so neighbouring text stays apart.
 REMOVED = "<!>"
@@ -70,7 +70,7 @@ def _attr_value(attrs: Column, pattern: str) -> Column:
 
 
 def attr_pattern(name: str) -> str:
-    return rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
+    return rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
 
 
 def html_link(formatted_body: Column) -> Column:
