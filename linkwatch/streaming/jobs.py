@@ -53,17 +53,24 @@ def link_share_counts_stream(lines: DataFrame, sink_root: str, checkpoint: str,
     return _start(agg, sink_root, checkpoint, **kw)
 
 
-def room_daily_links_stream(lines: DataFrame, sink_root: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Per-room Paris-day counts; lines up to ``LATENESS`` late still count.
-
-    De-duplication state is kept per (event id, send time) until the watermark
-    passes the send time, so it stays bounded by the lateness window.
+def room_daily_links_stream(lines: DataFrame, sink_root: str, checkpoint: str, lateness: str | None = None,
+                            **kw) -> StreamingQuery:
+    """Per-room Paris-day counts; late lines still count in their own day.
+
+    By default every event id seen stays in the de-duplication state, so the
+    result is exact whatever order batches come in. With ``lateness`` (for
+    example ``LATENESS``) the state is kept per (event id, send time) only until
+    the watermark passes the send time: bounded state, but a line arriving more
+    than ``lateness`` after a later-sent line is dropped.
     """
     msgs = with_message_link(_valid(lines)).select(
         "event_id", "room_id", "link", epoch_instant(F.col("origin_server_ts")).alias("sent"),
         F.substring(paris_minute(F.col("origin_server_ts")), 1, 10).alias("day"),
     )
-    once = msgs.withWatermark("sent", LATENESS).dropDuplicates(["event_id", "sent"])
+    if lateness is None:
+        once = msgs.dropDuplicates(["event_id"])
+    else:
+        once = msgs.withWatermark("sent", lateness).dropDuplicates(["event_id", "sent"])
     agg = once.groupBy("room_id", "day").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("link").alias("with_link"),
