@@ -76,11 +76,13 @@ def message_all_links(chat: DataFrame) -> DataFrame:
 
 
 def with_message_link(chat: DataFrame) -> DataFrame:
-    """Adds ``link`` and ``title`` of each message (formatted body only)."""
-    m = LK.message_link(F.col("content.formatted_body"))
-    return chat.withColumn("_ml", m).withColumn("link", F.col("_ml.link")).withColumn(
-        "title", F.col("_ml.title")
-    ).drop("_ml")
+    """Adds ``link`` and ``title`` of each message (formatted body only).
+
+    The pair comes out of a one-element ``inline`` so that it is computed once:
+    a later filter on ``link`` stays above the generator instead of being pushed
+    below it with the whole expression copied into the filter.
+    """
+    return chat.select("*", F.inline(F.array(LK.message_link(F.col("content.formatted_body")))))
 
 
 def message_links(chat: DataFrame) -> DataFrame:

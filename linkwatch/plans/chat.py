@@ -49,20 +49,21 @@ SELECT export_file, pos, prev - ts AS lag_ms FROM runs WHERE prev > ts
 """
 
 
-def _chat(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "chat_messages")
+def _chat(spark: SparkSession, base: str, regex_work: bool = True) -> DataFrame:
+    """Chat lines; spread over all cores first when every row gets regex work."""
+    return read_table(spark, base, "chat_messages", spread_rows=regex_work)
 
 
 def chat_scan(spark: SparkSession, base: str) -> DataFrame:
-    return M.chat_scan(_chat(spark, base))
+    return M.chat_scan(_chat(spark, base, regex_work=False))
 
 
 def validate_chat_export(spark: SparkSession, base: str) -> DataFrame:
-    return M.validate_chat_export(_chat(spark, base))
+    return M.validate_chat_export(_chat(spark, base, regex_work=False))
 
 
 def message_permalinks(spark: SparkSession, base: str) -> DataFrame:
-    return M.message_permalinks(_chat(spark, base))
+    return M.message_permalinks(_chat(spark, base, regex_work=False))
 
 
 def html_links(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +75,7 @@ def raw_links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def paris_time(spark: SparkSession, base: str) -> DataFrame:
-    return M.paris_times(_chat(spark, base))
+    return M.paris_times(_chat(spark, base, regex_work=False))
 
 
 def message_all_links(spark: SparkSession, base: str) -> DataFrame:
@@ -102,11 +103,11 @@ def sender_link_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cross_export_repeats(spark: SparkSession, base: str) -> DataFrame:
-    return M.cross_export_repeats(_chat(spark, base))
+    return M.cross_export_repeats(_chat(spark, base, regex_work=False))
 
 
 def late_messages(spark: SparkSession, base: str) -> DataFrame:
-    return M.late_messages(_chat(spark, base))
+    return M.late_messages(_chat(spark, base, regex_work=False))
 
 
 def approx_room_link_reach(spark: SparkSession, base: str) -> DataFrame:

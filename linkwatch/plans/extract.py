@@ -29,11 +29,11 @@ QUARANTINE_SCHEMA = "export_file string, pos bigint, event_id string, room_id st
 
 
 def extract_new_links(spark: SparkSession, base: str) -> DataFrame:
-    return E.extract_new_links(read_table(spark, base, "chat_messages"), read_table(spark, base, "watch_rows"))
+    return E.extract_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
 
 
 def monthly_new_links(spark: SparkSession, base: str) -> DataFrame:
-    return E.monthly_new_links(read_table(spark, base, "chat_messages"), read_table(spark, base, "watch_rows"))
+    return E.monthly_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
 
 
 def report_message(added: F.Column, first: F.Column, last: F.Column, table: str) -> F.Column:
@@ -89,7 +89,7 @@ def append_report(spark: SparkSession, base: str, table: str = DEFAULT_TABLE, ro
     """
     root = root or work_path(spark, "extract")
     store = seeded_store(spark, f"{root}/watch", schemas.WATCH_ROWS, read_table(spark, base, "watch_rows"))
-    return append_new_links(read_table(spark, base, "chat_messages"), store, table, f"{root}/quarantine")
+    return append_new_links(read_table(spark, base, "chat_messages", spread_rows=True), store, table, f"{root}/quarantine")
 
 
 def run_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -116,7 +116,7 @@ def working_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_text(spark: SparkSession, base: str) -> DataFrame:
-    return P.page_texts(_t(spark, base, "page_snapshots"))
+    return P.page_texts(read_table(spark, base, "page_snapshots", spread_rows=True))
 
 
 def domain_reachability(spark: SparkSession, base: str) -> DataFrame:
