@@ -50,3 +50,18 @@ def try_read_table(spark: SparkSession, base: str, name: str) -> DataFrame | Non
         return df
     except Exception:
         return None
+
+
+def table_or_empty(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table, or an empty one of its declared schema when it cannot be read.
+
+    The complete job goes on with an empty taxonomy (no category is then
+    known) rather than stopping, and logs the fact.
+    """
+    df = try_read_table(spark, base, name)
+    if df is None:
+        import logging
+
+        logging.getLogger("linkwatch").warning("table %s unreadable under %s; using an empty one", name, base)
+        return spark.createDataFrame([], schemas.TABLES[name])
+    return df
