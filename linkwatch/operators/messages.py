@@ -182,12 +182,12 @@ def _rank_small(df: DataFrame, order) -> DataFrame:
 
 
 def sender_link_counts(chat: DataFrame) -> DataFrame:
-    msgs = distinct_messages(chat).where(F.col("link").isNotNull())
+    """Per sender: messages with a link, distinct links, and links whose first
+    message in file order (among messages with a known sender) is theirs."""
+    msgs = distinct_messages(chat).where(F.col("link").isNotNull() & F.col("sender").isNotNull())
     first_sender = msgs.groupBy("link").agg(F.min_by("sender", F.struct(*FILE_ORDER)).alias("sender"))
-    firsts = first_sender.where(F.col("sender").isNotNull()).groupBy("sender").agg(
-        F.count(F.lit(1)).alias("first_shares")
-    )
-    per_sender = msgs.where(F.col("sender").isNotNull()).groupBy("sender").agg(
+    firsts = first_sender.groupBy("sender").agg(F.count(F.lit(1)).alias("first_shares"))
+    per_sender = msgs.groupBy("sender").agg(
         F.count(F.lit(1)).alias("shared"), F.countDistinct("link").alias("links")
     )
     return per_sender.join(firsts, "sender", "left").select(

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkwatch.operators import messages as M
 from linkwatch.operators import sketches as SK
 from linkwatch.sources.tables import read_table
-
-
+from linkwatch.plans import sql_fragments as Q
 
 # DuckDB SQL stating the result of some reports, over the same tables.
 CHAT_SCAN_SQL = """
@@ -48,6 +47,61 @@ WITH lines AS (
 SELECT export_file, pos, prev - ts AS lag_ms FROM runs WHERE prev > ts
 """
 
+HTML_LINKS_SQL = f"""
+WITH {Q.HTML_LINK_CTES}
+SELECT c.export_file, c.pos, hl.link, hl.title FROM c JOIN hl USING (rid)
+"""
+
+RAW_LINKS_SQL = f"""
+SELECT export_file, pos, {Q.raw_link_sql(Q.RAW_LINK_MATCH)} AS link FROM chat_messages
+"""
+
+PARIS_TIME_SQL = f"""
+SELECT export_file, pos, {Q.paris_minute_sql("origin_server_ts")} AS date FROM chat_messages
+"""
+
+MESSAGE_ALL_LINKS_SQL = f"""
+SELECT export_file, pos, {Q.cell_links_sql("content.body")} AS links FROM chat_messages
+"""
+
+MESSAGE_LINKS_SQL = f"""
+WITH {Q.FIRST_MESSAGE_CTES}
+SELECT title AS link_text, link AS hyperlink, msg_link, body, CAST(floor(origin_server_ts / 1000) AS BIGINT) AS origin_server_ts
+FROM fm
+"""
+
+LINK_SHARE_COUNTS_SQL = f"""
+WITH {Q.DISTINCT_MESSAGE_CTES}
+SELECT link, count(*) AS messages, count(DISTINCT room_id) AS rooms,
+       min(origin_server_ts) AS first_ts, max(origin_server_ts) AS last_ts
+FROM dm WHERE link IS NOT NULL GROUP BY link
+"""
+
+ROOM_DAILY_LINKS_SQL = f"""
+WITH {Q.DISTINCT_MESSAGE_CTES}
+SELECT room_id, left({Q.paris_minute_sql("origin_server_ts")}, 10) AS day,
+       count(*) AS messages, count(link) AS with_link, count(DISTINCT link) AS links
+FROM dm GROUP BY ALL
+"""
+
+TOP_DOMAINS_SQL = f"""
+WITH {Q.DISTINCT_MESSAGE_CTES},
+hc AS (SELECT {Q.host_sql("link")} AS host, count(*) AS messages, count(DISTINCT link) AS links
+       FROM dm WHERE link IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, host ASC) AS INTEGER) AS rank, host, messages, links
+FROM hc ORDER BY messages DESC, host ASC LIMIT 20
+"""
+
+SENDER_LINK_COUNTS_SQL = f"""
+WITH {Q.DISTINCT_MESSAGE_CTES},
+wl AS (SELECT * FROM dm WHERE link IS NOT NULL AND sender IS NOT NULL),
+fs AS (SELECT link, arg_min(sender, (export_file, pos)) AS sender FROM wl GROUP BY link),
+per AS (SELECT sender, count(*) AS shared, count(DISTINCT link) AS links FROM wl GROUP BY sender),
+firsts AS (SELECT sender, count(*) AS n FROM fs GROUP BY sender)
+SELECT per.sender, per.shared, per.links, coalesce(firsts.n, 0) AS first_shares
+FROM per LEFT JOIN firsts USING (sender)
+"""
+
 
 def _chat(spark: SparkSession, base: str, regex_work: bool = True) -> DataFrame:
     """Chat lines; spread over all cores first when every row gets regex work."""

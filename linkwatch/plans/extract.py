@@ -21,6 +21,7 @@ from linkwatch.operators.watch import is_duplicate, kept_rows, todo_rows
 from linkwatch.session import work_path
 from linkwatch.sinks.store import TableStore, seeded_store
 from linkwatch.sources.tables import read_table
+from linkwatch.plans import sql_fragments as Q
 
 # Target table name reported by default.
 DEFAULT_TABLE = "Test"
@@ -28,6 +29,27 @@ DEFAULT_TABLE = "Test"
 QUARANTINE_SCHEMA = "export_file string, pos bigint, event_id string, room_id string, reason string"
 
 
+# DuckDB SQL stating the result of the extract reports, over the same tables.
+EXTRACT_NEW_LINKS_SQL = f"""
+WITH {Q.NEW_LINK_CTES}
+SELECT Titre_article, Lien_article, Quel_chanel, Message, Date FROM nl
+"""
+
+MONTHLY_NEW_LINKS_SQL = f"""
+WITH {Q.NEW_LINK_CTES}
+SELECT left(Date, 7) AS month, count(*) AS new_links FROM nl GROUP BY 1
+"""
+
+APPEND_REPORT_SQL = f"""
+WITH {Q.NEW_LINK_CTES},
+s AS (SELECT count(*) AS added, (SELECT coalesce(max(id), 0) FROM watch_rows) AS m FROM nl)
+SELECT added, CASE WHEN added > 0 THEN m + 1 END AS first_id, CASE WHEN added > 0 THEN m + added END AS last_id,
+       CASE WHEN added = 0 THEN 'No record has been added to the {DEFAULT_TABLE} table'
+            ELSE added || ' records have been added to the {DEFAULT_TABLE} table, from id ' || (m + 1) || ' to ' || (m + added) END AS message
+FROM s
+"""
+
+
 def extract_new_links(spark: SparkSession, base: str) -> DataFrame:
     return E.extract_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
 

@@ -8,6 +8,36 @@ from linkwatch.operators import newsletter as N
 from linkwatch.session import work_path
 from linkwatch.sinks.text_file import write_lines
 from linkwatch.sources.tables import read_table
+from linkwatch.plans import sql_fragments as Q
+
+
+# DuckDB SQL stating the result of the newsletter steps, over the same tables.
+SECTION_ASSIGNMENT_SQL = f"WITH {Q.SECTION_CTES} SELECT id, Rubrique FROM sa"
+
+SECTION_SIZES_SQL = f"""
+WITH {Q.SECTION_CTES}
+SELECT so.Rubrique, so.rank, count(sa.id) AS articles FROM so LEFT JOIN sa USING (Rubrique) GROUP BY ALL
+"""
+
+NEWSLETTER_LINES_SQL = f"""
+WITH {Q.SECTION_CTES},
+e AS (
+  SELECT sa.id, sa.Rubrique, so.rank, kept.Titre_article, kept.Lien_article, kept.Resume, cl.labels
+  FROM sa JOIN so USING (Rubrique) JOIN kept USING (id) JOIN cl USING (id)
+),
+blocks AS (
+  SELECT rank, 0 AS kind, 0 AS id, '## ' || Rubrique || ' :' AS block FROM (SELECT DISTINCT rank, Rubrique FROM e)
+  UNION ALL
+  SELECT rank, 1, id, '- [' || coalesce(Titre_article, 'None') || '](' || coalesce(Lien_article, 'None') || '): '
+                      || coalesce(Resume, 'None') || chr(10) || 'Catégories : ' || array_to_string(labels, ', ') || chr(10)
+  FROM e
+),
+lines AS (
+  SELECT rank, kind, id, unnest(string_split(block, chr(10))) AS line, unnest(range(len(string_split(block, chr(10))))) AS n
+  FROM blocks
+)
+SELECT row_number() OVER (ORDER BY rank, kind, id, n) AS ord, line FROM lines
+"""
 
 
 def section_assignment(spark: SparkSession, base: str) -> DataFrame:

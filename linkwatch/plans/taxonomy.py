@@ -10,8 +10,7 @@ from linkwatch.operators import taxonomy as T
 from linkwatch.operators.watch import kept_rows
 from linkwatch.functions.text import clean_text_sql
 from linkwatch.sources.tables import read_table
-
-
+from linkwatch.plans import sql_fragments as Q
 
 # DuckDB SQL stating the result of some reports, over the same tables.
 SECTION_ORDER_SQL = """
@@ -41,6 +40,40 @@ SELECT CAST(row_number() OVER (ORDER BY min(id)) AS INTEGER) AS ord, name
 FROM named WHERE name <> '' GROUP BY name
 """
 
+CATEGORY_NAMES_SQL = f"WITH {Q.CATEGORY_NAME_CTES} SELECT id, names FROM cn"
+
+UNKNOWN_CATEGORY_REFS_SQL = f"""
+WITH {Q.CATEGORY_NAME_CTES}
+SELECT item, count(DISTINCT id) AS rows FROM it
+WHERE item IS NOT NULL AND (ref IS NULL OR ref NOT IN (SELECT id FROM tm))
+GROUP BY item
+"""
+
+CATEGORY_LABELS_SQL = f"WITH {Q.SECTION_CTES} SELECT id, labels FROM cl"
+
+TAXONOMY_CONFLICTS_SQL = f"""
+WITH t AS (SELECT id, {clean_text_sql("Categories")} AS name, Rubrique, Ordre FROM taxonomy)
+SELECT 'label' AS kind, name AS value, list(id ORDER BY id) AS ids FROM t WHERE name <> '' GROUP BY name HAVING count(*) >= 2
+UNION ALL
+SELECT 'order', Rubrique, list(id ORDER BY id) FILTER (WHERE Ordre IS NOT NULL)
+FROM t WHERE Rubrique IS NOT NULL GROUP BY Rubrique HAVING count(DISTINCT Ordre) >= 2
+UNION ALL
+SELECT 'blank', '', [id] FROM t WHERE name = ''
+UNION ALL
+SELECT 'no_section', '', [id] FROM t WHERE Rubrique IS NULL
+"""
+
+CATEGORY_EXAMPLES_SQL = f"""
+WITH {Q.CATEGORY_NAME_CTES},
+ex AS (
+  SELECT w.id, CASE WHEN {clean_text_sql("w.Titre_article")} <> '' THEN {clean_text_sql("w.Titre_article")}
+                    ELSE {clean_text_sql("w.Resume")} END AS content, cn.names
+  FROM watch_rows w JOIN cn USING (id)
+)
+SELECT id, left(content, 200) AS contenu, names AS categorie FROM ex
+WHERE len(names) > 0 AND content <> '' ORDER BY id LIMIT {C.DEFAULT_EXAMPLES}
+"""
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)

@@ -12,8 +12,7 @@ from linkwatch.operators.taxonomy import category_names
 from linkwatch.operators.watch import month_of_date
 from linkwatch.functions.text import clean_text_sql
 from linkwatch.sources.tables import read_table
-
-
+from linkwatch.plans import sql_fragments as Q
 
 _CLEAN_LINK = clean_text_sql("Lien_article")
 _CLEAN_TRAITEMENT = clean_text_sql("Traitement")
@@ -62,6 +61,86 @@ FROM (
 GROUP BY host
 """
 
+DUPLICATE_FLAGS_SQL = f"SELECT id, {Q.DUPLICATE_SQL} AS is_duplicate FROM watch_rows"
+
+ALL_LINKS_SQL = f"""
+SELECT id, {Q.cell_links_sql(clean_text_sql("Lien_article"))} AS link_links,
+       {Q.cell_links_sql(clean_text_sql("Resume"))} AS summary_links
+FROM watch_rows
+"""
+
+CANDIDATE_LINKS_SQL = f"WITH {Q.RESOLVED_CTES} SELECT id, candidates FROM cand"
+
+RESOLVED_LINKS_SQL = f"WITH {Q.RESOLVED_CTES} SELECT id, url FROM res"
+
+DEAD_LINK_ROWS_SQL = f"""
+WITH {Q.RESOLVED_CTES}
+SELECT w.id, cand.candidates[1] AS first_link, CAST(len(cand.candidates) AS INTEGER) AS tried,
+       {Q.FALLBACK_SQL} <> '' AS has_text
+FROM watch_rows w JOIN cand USING (id) JOIN res USING (id)
+WHERE len(cand.candidates) > 0 AND res.url IS NULL
+"""
+
+ROW_STATUS_SQL = f"""
+WITH {Q.RESOLVED_CTES}
+SELECT w.id, CASE WHEN {Q.DUPLICATE_SQL} THEN 'duplicate' WHEN res.url IS NOT NULL THEN 'page'
+                  WHEN {Q.FALLBACK_SQL} <> '' THEN 'existing_text' ELSE 'no_link' END AS status
+FROM watch_rows w JOIN res USING (id)
+WHERE {Q.TODO_SQL}
+"""
+
+BACKLOG_AGE_SQL = f"""
+SELECT CASE WHEN Date IS NULL OR length(Date) < 7 THEN 'unknown' ELSE left(Date, 7) END AS month,
+       count(*) AS total, count(*) FILTER (WHERE {Q.TODO_SQL}) AS todo,
+       count(*) FILTER (WHERE {Q.TODO_SQL} AND {Q.DUPLICATE_SQL}) AS duplicates
+FROM watch_rows GROUP BY 1
+"""
+
+CATEGORY_MONTHLY_COUNTS_SQL = f"""
+WITH {Q.CATEGORY_NAME_CTES}
+SELECT name, left(w.Date, 7) AS month, count(*) AS rows
+FROM watch_rows w JOIN cn USING (id), unnest(list_distinct(cn.names)) AS t(name)
+WHERE w.Date IS NOT NULL AND length(w.Date) >= 7
+GROUP BY ALL
+"""
+
+_HIDDEN = (r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)"
+           r"|<noscript\b[^>]*>.*?(?:</noscript\s*>|\z)")
+_TITLE = r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\z)"
+
+
+def _attr_sql(e: str, name: str) -> str:
+    p = Q.q(rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))""")
+    value = f"(regexp_extract({e}, {p}, 1) || regexp_extract({e}, {p}, 2) || regexp_extract({e}, {p}, 3))"
+    return f"CASE WHEN regexp_matches({e}, {p}) THEN {Q.decode_sql(value)} END"
+
+
+def _first_meta_sql(attr: str, value: str) -> str:
+    return f"list_filter(metas, lambda m: {_attr_sql('m', attr)} = {Q.q(value)})[1]"
+
+
+_DESCRIPTION = (
+    f"CASE WHEN {_first_meta_sql('name', 'description')} IS NOT NULL"
+    f" THEN {_attr_sql(_first_meta_sql('name', 'description'), 'content')}"
+    f" ELSE {_attr_sql(_first_meta_sql('property', 'og:description'), 'content')} END"
+)
+
+PAGE_TEXT_SQL = f"""
+WITH p AS (
+  SELECT url, regexp_replace(html, {Q.q(_HIDDEN)}, '<!>', 'g') AS vis
+  FROM page_snapshots WHERE status BETWEEN 1 AND 399 AND html IS NOT NULL AND html <> ''
+), pm AS (
+  SELECT url, vis, regexp_extract_all(vis, '(?is)<meta\\b[^>]*>', 0) AS metas FROM p
+), parts AS (
+  SELECT url,
+         CASE WHEN regexp_matches(vis, {Q.q(_TITLE)}) THEN {Q.pieces_sql(f"regexp_extract(vis, {Q.q(_TITLE)}, 1)", "")} ELSE '' END AS t,
+         {Q.strip_sql(f"coalesce({_DESCRIPTION}, '')")} AS d,
+         regexp_replace({Q.pieces_sql("vis", " ")}, '[{Q.WS}]+', ' ', 'g') AS b
+  FROM pm
+)
+SELECT url, left(concat_ws(chr(10), nullif(t, ''), nullif(d, ''), nullif(b, '')), 8000) AS text FROM parts
+"""
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)

@@ -60,12 +60,13 @@ def test_top_domains_and_senders(spark, folder):
     ranked = sorted(hosts.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:20]
     exp = [(i + 1, h, len(ls), len(set(ls))) for i, (h, ls) in enumerate(ranked)]
     assert [tuple(r) for r in chat.top_domains(spark, base).orderBy("rank").collect()] == exp
+    # The first share of a link is taken among messages whose sender is known.
     first = {}
-    for m in msgs:
+    for m in (m for m in msgs if m["sender"] is not None):
         k = (m["export_file"], m["pos"])
         if m["link"] not in first or k < first[m["link"]][0]:
             first[m["link"]] = (k, m["sender"])
-    firsts = Counter(s for _, s in first.values() if s is not None)
+    firsts = Counter(s for _, s in first.values())
     per = defaultdict(list)
     for m in msgs:
         if m["sender"] is not None:
