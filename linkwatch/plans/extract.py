@@ -49,6 +49,19 @@ SELECT added, CASE WHEN added > 0 THEN m + 1 END AS first_id, CASE WHEN added >
 FROM s
 """
 
+RUN_COUNTS_SQL = f"""
+WITH {Q.NEW_LINK_CTES}, {Q.SECTION_CTES}
+SELECT 'messages' AS step, (SELECT count(*) FROM chat_messages) AS rows
+UNION ALL SELECT 'quarantined', count(*) FROM chat_messages WHERE content IS NULL OR room_id IS NULL OR event_id IS NULL
+UNION ALL SELECT 'distinct_links', count(*) FROM fm
+UNION ALL SELECT 'stored_links', count(DISTINCT Lien_article) FROM watch_rows
+UNION ALL SELECT 'new_links', count(*) FROM nl
+UNION ALL SELECT 'todo_rows', count(*) FROM watch_rows WHERE {Q.TODO_SQL}
+UNION ALL SELECT 'duplicates', count(*) FROM watch_rows WHERE {Q.TODO_SQL} AND {Q.DUPLICATE_SQL}
+UNION ALL SELECT 'kept_rows', count(*) FROM kept
+UNION ALL SELECT 'placed_rows', count(*) FROM sa
+"""
+
 
 def extract_new_links(spark: SparkSession, base: str) -> DataFrame:
     return E.extract_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
