@@ -102,6 +102,7 @@ def message_links(chat: DataFrame) -> DataFrame:
         F.col("origin_server_ts").alias("origin_ms"),
         F.col("export_file"),
         F.col("pos"),
+        F.col("room_id"),
     )
     first = per_msg.groupBy(F.col("link").alias("hyperlink")).agg(
         F.min_by(payload, F.struct(*FILE_ORDER)).alias("m")
@@ -116,6 +117,7 @@ def message_links(chat: DataFrame) -> DataFrame:
         F.col("m.origin_ms").alias("origin_ms"),
         F.col("m.export_file").alias("export_file"),
         F.col("m.pos").alias("pos"),
+        F.col("m.room_id").alias("room_id"),
     )
 
 

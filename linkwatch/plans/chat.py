@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwatch.operators import messages as M
+from linkwatch.operators import rooms as RM
 from linkwatch.operators import sketches as SK
 from linkwatch.sources.tables import read_table
 from linkwatch.plans import sql_fragments as Q
+from linkwatch.functions.text import clean_text_sql
 
 # DuckDB SQL stating the result of some reports, over the same tables.
 CHAT_SCAN_SQL = """
@@ -102,6 +104,17 @@ SELECT per.sender, per.shared, per.links, coalesce(firsts.n, 0) AS first_shares
 FROM per LEFT JOIN firsts USING (sender)
 """
 
+ROOM_CATEGORY_MIX_SQL = f"""
+WITH {Q.FIRST_MESSAGE_CTES},
+fr AS (SELECT link, room_id FROM m1 WHERE rn = 1),
+{Q.CATEGORY_NAME_CTES.strip()},
+st AS (SELECT id, {clean_text_sql("Lien_article")} AS link FROM watch_rows)
+SELECT fr.room_id, u.name, count(*) AS rows
+FROM st JOIN fr USING (link) JOIN cn USING (id), unnest(list_distinct(cn.names)) AS u(name)
+WHERE st.link <> ''
+GROUP BY ALL
+"""
+
 
 def _chat(spark: SparkSession, base: str, regex_work: bool = True) -> DataFrame:
     """Chat lines; spread over all cores first when every row gets regex work."""
@@ -174,3 +187,9 @@ def approx_share_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_domains(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return SK.approx_top_domains(_chat(spark, base), k)
+
+
+def room_category_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per chat room, the category names of the watch rows whose link was first
+    shared there: which room feeds which topics."""
+    return RM.room_category_mix(_chat(spark, base), read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy"))
