@@ -14,6 +14,18 @@ from linkwatch.session import work_path
 from linkwatch.sinks.keyed_log import read_current
 from linkwatch.sources.tables import read_table
 from linkwatch.streaming import jobs as J
+from linkwatch.plans.chat import LINK_SHARE_COUNTS_SQL, ROOM_DAILY_LINKS_SQL
+from linkwatch.plans.extract import EXTRACT_NEW_LINKS_SQL
+
+# DuckDB SQL stating the final result of each stream once every line has
+# arrived: the batch report over the whole table.
+STREAM_LINK_SHARE_COUNTS_SQL = LINK_SHARE_COUNTS_SQL
+STREAM_ROOM_DAILY_LINKS_SQL = ROOM_DAILY_LINKS_SQL
+STREAM_NEW_LINKS_SQL = EXTRACT_NEW_LINKS_SQL
+STREAM_PAGE_SNAPSHOTS_SQL = """
+SELECT url, arg_max(status, fetched_at) AS status, arg_max(html, fetched_at) AS html, max(fetched_at) AS fetched_at
+FROM page_snapshots GROUP BY url
+"""
 
 LINK_COUNTS = ["link", "messages", "rooms", "first_ts", "last_ts"]
 ROOM_DAILY = ["room_id", "day", "messages", "with_link", "links"]
