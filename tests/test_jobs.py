@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwatch.operators import messages as M
+from linkwatch.operators import taxonomy as T
 from linkwatch.plans import chat, complete, extract, newsletter, taxonomy, watch
 from linkwatch.sources.tables import read_table
 from tests import reference as R
@@ -75,8 +76,12 @@ def test_top_domains_and_senders(spark, folder):
     assert_same(rows_of(chat.sender_link_counts(spark, base)), as_counter(exp))
 
 
+@pytest.mark.parametrize("lookup", ["map", "join"])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_category_decoding(spark, folder):
+def test_category_decoding(spark, folder, lookup, monkeypatch):
+    # "join" makes every taxonomy count as too large for the in-memory map.
+    if lookup == "join":
+        monkeypatch.setattr(T, "LOOKUP_MAX_ROWS", -1)
     base = table_dir(folder)
     tax = R.load(base, "taxonomy")
     id_to_name, name_to_id = R.taxonomy_lookups(tax)
@@ -90,6 +95,12 @@ def test_category_decoding(spark, folder):
             ids = [name_to_id[n] for n in cats if n in name_to_id]
             exp.append((a["id"], ids or None))
     assert_same(rows_of(taxonomy.category_refs(spark, base)), as_counter(exp))
+    kept = _kept(rows)
+    exp = [(r["id"], _labels(r, tax)) for r in kept]
+    got = {r["id"]: r["labels"] for r in taxonomy.category_labels(spark, base).collect()}
+    assert sorted(got) == sorted(r["id"] for r in kept)
+    for i, labels in exp:
+        assert [s.lower() for s in got[i]] == [s.lower() for s in labels] and sorted(got[i]) == sorted(labels)
 
 
 def _kept(rows):
