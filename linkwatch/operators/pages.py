@@ -43,14 +43,16 @@ def domain_reachability(pages: DataFrame) -> DataFrame:
 def resolved_links(watch: DataFrame, pages: DataFrame) -> DataFrame:
     """First candidate of each row that has a working page; null when none.
 
-    Exploded ``(id, pos, url)`` rows join the working urls on url (a url shared
-    by many rows is split by AQE's skew join), then ``min_by`` per id keeps the
-    first hit with map-side partial aggregation.
+    Exploded ``(id, pos, url)`` rows (one row with a null url for a row without
+    candidates) left-join the working urls on url; a url shared by many rows is
+    split by AQE's skew join. ``min_by`` per id then keeps the first hit, with
+    map-side partial aggregation, and yields every id once, so no join back to
+    the watch table is needed.
     """
-    cands = watch.select("id", F.posexplode(candidates()).alias("p", "url"))
-    ok_urls = pages.where(is_working()).select("url")
-    hits = cands.join(ok_urls, "url").groupBy("id").agg(F.min_by("url", "p").alias("url"))
-    return watch.select("id").join(hits, "id", "left")
+    cands = watch.select("id", F.posexplode_outer(candidates()).alias("p", "url"))
+    ok_urls = pages.where(is_working()).select("url", F.lit(True).alias("_ok"))
+    hits = cands.join(ok_urls, "url", "left")
+    return hits.groupBy("id").agg(F.min_by(F.col("url"), F.when(F.col("_ok"), F.col("p"))).alias("url"))
 
 
 def dead_link_rows(watch: DataFrame, pages: DataFrame) -> DataFrame:
