@@ -15,6 +15,8 @@ as text (``category_labels``).
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,18 @@ from linkwatch.functions.text import clean_text, parse_integer
 LOOKUP_MAX_ROWS = 10_000
 
 
+# The answer of the size check per taxonomy DataFrame, with the bound it used:
+# one job builds several lookups from the same DataFrame and counts it once.
+_CHECKED: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def small_enough_for_map(tax: DataFrame) -> bool:
     """True when the taxonomy has at most ``LOOKUP_MAX_ROWS`` rows (reads at most one more)."""
-    return tax.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
+    known = _CHECKED.get(tax)
+    if known is None or known[0] != LOOKUP_MAX_ROWS:
+        known = (LOOKUP_MAX_ROWS, tax.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS)
+        _CHECKED[tax] = known
+    return known[1]
 
 
 def lookup_map(pairs: DataFrame, key: str, value: str) -> F.Column:
