@@ -3,12 +3,16 @@
 ``{root}/v=00000001``, ``{root}/v=00000002``, ... Each version is a complete
 Parquet table written by one Spark job; it counts once Spark's ``_SUCCESS``
 marker exists, so a job that dies half-way leaves no visible version and a
-restart starts again from the last complete one. Appends add files to the
-latest version. Nothing is ever deleted.
+restart starts again from the last complete one. A new version always takes a
+number above every folder present, complete or not, so a half-written folder
+is never written into again. Appends add files to the latest version. Nothing
+is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,7 +30,8 @@ class TableStore:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, bool]]:
+        """(number, complete) of every version folder present."""
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
@@ -35,9 +40,13 @@ class TableStore:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                out.append((int(name[len(_PREFIX):]), bool(done)))
+        return out
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete versions, ascending."""
+        return sorted(v for v, done in self._folders() if done)
 
     def latest(self) -> int | None:
         v = self.versions()
@@ -54,7 +63,7 @@ class TableStore:
 
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
-        v = (self.latest() or 0) + 1
+        v = max((n for n, _ in self._folders()), default=0) + 1
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(self.path(v))
         return v
 
@@ -73,3 +82,33 @@ def seeded_store(spark: SparkSession, root: str, schema: StructType, seed: DataF
     if store.latest() is None:
         store.write(seed)
     return store
+
+
+def committed_attempt(spark: SparkSession, root: str) -> str | None:
+    """The first complete ``attempt=...`` folder under ``root``, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = sorted(
+        st.getPath().toString() for st in fs.listStatus(path)
+        if st.isDirectory() and st.getPath().getName().startswith("attempt=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return done[0] if done else None
+
+
+def write_once(df: DataFrame, root: str, schema: StructType) -> DataFrame:
+    """Write ``df`` under ``root`` unless a complete copy is already there; read it back.
+
+    Each try writes its own ``attempt=<id>`` folder, so a try that died half-way
+    is left as it is (and ignored) rather than deleted or written into; the first
+    complete attempt is the one every later reader sees.
+    """
+    spark = df.sparkSession
+    done = committed_attempt(spark, root)
+    if done is None:
+        done = f"{root.rstrip('/')}/attempt=t{uuid.uuid4().hex}"
+        df.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(done)
+    return spark.read.schema(schema).parquet(done)
