@@ -42,10 +42,27 @@ def permalink(room_id: Column, event_id: Column) -> Column:
     return F.concat(F.lit(PERMALINK_PREFIX), room_id, F.lit("/"), event_id)
 
 
+def may_hold_raw_url(text: Column) -> Column:
+    """False only when ``text`` cannot match RAW_URL: it has neither 'http' nor 'www.'."""
+    return text.contains("http") | text.contains("www.")
+
+
+def may_hold_href(html: Column) -> Column:
+    """False only when no href of ``html`` can start with 'http': the letters are
+    not there, and no numeric character reference could spell them either
+    (named references decode only to punctuation and spaces)."""
+    return html.contains("http") | html.contains("&#")
+
+
 def raw_link(text: Column) -> Column:
-    """Leftmost plain-text url of ``text``; null if none or if that one is internal."""
-    m = F.regexp_extract(F.coalesce(text, F.lit("")), RAW_URL, 0)
-    return let(m, lambda u: F.when((u == F.lit("")) | is_internal(u), F.lit(None).cast("string")).otherwise(u))
+    """Leftmost plain-text url of ``text``; null if none or if that one is internal.
+
+    The cheap substring test skips the regex for texts that cannot hold a url.
+    """
+    t = F.coalesce(text, F.lit(""))
+    m = F.regexp_extract(t, RAW_URL, 0)
+    found = let(m, lambda u: F.when((u == F.lit("")) | is_internal(u), F.lit(None).cast("string")).otherwise(u))
+    return F.when(may_hold_raw_url(t), found)
 
 
 def text_pieces(html: Column, sep: str) -> Column:
@@ -79,9 +96,11 @@ def html_link(formatted_body: Column) -> Column:
     Returns ``struct(link, title)``, both null when no anchor qualifies. An
     anchor qualifies when its href starts with http:// or https:// and is not
     internal; the title is the anchor's text pieces joined with no separator.
+    HTML that cannot hold such an href (see ``may_hold_href``) skips the regex
+    work, which is most of the cost of reading chat lines.
     """
-    fb = F.coalesce(formatted_body, F.lit(""))
-    fb = F.regexp_replace(F.regexp_replace(fb, _COMMENT, REMOVED), _MX_REPLY, REMOVED)
+    raw = F.coalesce(formatted_body, F.lit(""))
+    fb = F.regexp_replace(F.regexp_replace(raw, _COMMENT, REMOVED), _MX_REPLY, REMOVED)
     anchors = let(fb, lambda b: F.arrays_zip(
         F.regexp_extract_all(b, F.lit(_ANCHOR), 1).alias("attrs"),
         F.regexp_extract_all(b, F.lit(_ANCHOR), 2).alias("inner"),
@@ -93,10 +112,12 @@ def html_link(formatted_body: Column) -> Column:
         cands,
         lambda a: (a["href"].startswith("http://") | a["href"].startswith("https://")) & ~is_internal(a["href"]),
     )
-    return let(F.get(good, 0), lambda first: F.struct(
+    found = let(F.get(good, 0), lambda first: F.struct(
         first["href"].alias("link"),
         F.when(first.isNotNull(), text_pieces(first["inner"], "")).alias("title"),
     ))
+    none = F.struct(F.lit(None).cast("string").alias("link"), F.lit(None).cast("string").alias("title"))
+    return F.when(may_hold_href(raw), found).otherwise(none)
 
 
 def message_link(formatted_body: Column) -> Column:
@@ -115,9 +136,11 @@ def cell_links(text: Column) -> Column:
     Trailing '.', ',' and ';' are trimmed; links of the chat service's own host are
     dropped (the matrix.to host is kept, as in stored cells it is a real link).
     """
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CELL_URL), 0)
+    t = F.coalesce(text, F.lit(""))
+    found = F.regexp_extract_all(t, F.lit(CELL_URL), 0)
     trimmed = F.transform(found, lambda u: F.rtrim(u, F.lit(TRAILING_PUNCT)))
-    return F.array_distinct(F.filter(trimmed, lambda u: ~u.startswith(INTERNAL_PREFIXES[0])))
+    links = F.array_distinct(F.filter(trimmed, lambda u: ~u.startswith(INTERNAL_PREFIXES[0])))
+    return F.when(t.contains("http"), links).otherwise(F.array().cast("array<string>"))
 
 
 def host(link: Column) -> Column:
