@@ -114,3 +114,32 @@ def test_page_text(spark, folder):
     exp = [(r["url"], R.page_text(r["html"])) for r in R.load(base, "page_snapshots")
            if r["status"] is not None and 1 <= r["status"] <= 399 and r["html"]]
     assert_same(rows_of(watch.page_text(spark, base)), as_counter(exp))
+
+
+# Message HTML made up for the test: schemes spelled with character references,
+# upper-case schemes, no link at all, and a plain-text url.
+SPELLED = [
+    '<a href="&#104;ttps://example.org/a">A</a>',
+    '<a href="h&#x74;tp://example.org/b">B</a>',
+    '<a href="HTTPS://example.org/c">C</a> HTTPS://example.org/c',
+    "<p>rien ici &amp; là</p>",
+    "voir www.example.org/d",
+    "",
+    None,
+]
+
+
+def test_link_finding_with_spelled_and_missing_schemes(spark):
+    from linkwatch.functions import links as LK
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(SPELLED)], "i int, fb string")
+    got = df.select("i", LK.html_link(F.col("fb")).alias("h"), LK.raw_link(F.col("fb")).alias("r"),
+                    LK.cell_links(F.col("fb")).alias("c")).orderBy("i").collect()
+    for row, text in zip(got, SPELLED):
+        assert (row["h"]["link"], row["h"]["title"]) == R.html_link(text or "")
+        assert row["r"] == R.raw_link(text or "")
+        assert row["c"] == R.cell_links(text or "")
+    assert got[0]["h"]["link"] == "https://example.org/a"
+    assert got[1]["h"]["link"] == "http://example.org/b"
+    assert got[2]["h"]["link"] is None and got[2]["r"] is None
+    assert got[4]["r"] == "www.example.org/d"
