@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -150,3 +152,14 @@ def host(link: Column) -> Column:
     from_start = F.regexp_extract(link, r"^([^/?#:]*)", 1)
     h = F.when(link.startswith("www."), from_start).when(link.contains("://"), after_scheme)
     return F.lower(h)
+
+
+@functools.lru_cache(maxsize=None)
+def message_link_of(column: str) -> Column:
+    """``message_link`` of the named column, built once per process.
+
+    The expression has a few hundred nodes and each one is a call into the JVM;
+    a Column is an unresolved expression that any number of DataFrames can
+    share, so jobs reuse one instead of building it again.
+    """
+    return message_link(F.col(column))

@@ -7,6 +7,8 @@ Removed nodes become an empty tag so neighbouring text stays apart.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,3 +82,10 @@ def page_text(html: Column, max_chars: int = MAX_TEXT_CHARS) -> Column:
         return F.substring(joined, 1, max_chars)
 
     return let(visible_html(html), parts)
+
+
+@functools.lru_cache(maxsize=None)
+def page_text_of(column: str) -> Column:
+    """``page_text`` of the named column, built once per process (see
+    ``linkwatch.functions.links.message_link_of``)."""
+    return page_text(F.col(column))

@@ -82,7 +82,7 @@ def with_message_link(chat: DataFrame) -> DataFrame:
     a later filter on ``link`` stays above the generator instead of being pushed
     below it with the whole expression copied into the filter.
     """
-    return chat.select("*", F.inline(F.array(LK.message_link(F.col("content.formatted_body")))))
+    return chat.select("*", F.inline(F.array(LK.message_link_of("content.formatted_body"))))
 
 
 def message_links(chat: DataFrame) -> DataFrame:

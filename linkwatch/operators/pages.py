@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwatch.functions import links as LK
-from linkwatch.functions.pages import page_text
+from linkwatch.functions.pages import page_text_of
 from linkwatch.operators.watch import candidates, fallback_text
 
 
@@ -23,7 +23,7 @@ def working_pages(pages: DataFrame) -> DataFrame:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    return working_pages(pages).select("url", page_text(F.col("html")).alias("text"))
+    return working_pages(pages).select("url", page_text_of("html").alias("text"))
 
 
 def domain_reachability(pages: DataFrame) -> DataFrame:
