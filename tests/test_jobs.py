@@ -231,13 +231,13 @@ def test_resume_after_stop(spark, small, tmp_path):
 
 def test_append_report(spark, medium, tmp_path):
     root = str(tmp_path / "x")
-    rep = extract.append_report(spark, medium, "Veille", root=root).collect()[0]
+    rep = extract.append_report(spark, medium, "Watch", root=root).collect()[0]
     new = extract.extract_new_links(spark, medium).count()
     old = read_table(spark, medium, "watch_rows")
     start = old.agg(F.max("id")).first()[0]
     assert rep["added"] == new
     assert (rep["first_id"], rep["last_id"]) == (start + 1, start + new)
-    assert rep["message"] == f"{new} records have been added to the Veille table, from id {start + 1} to {start + new}"
+    assert rep["message"] == f"{new} records have been added to the Watch table, from id {start + 1} to {start + new}"
     from linkwatch import schemas
     from linkwatch.sinks.store import TableStore
 
@@ -249,9 +249,9 @@ def test_append_report(spark, medium, tmp_path):
     ranked = M.message_links(read_table(spark, medium, "chat_messages"))
     exp = extract.extract_new_links(spark, medium)
     assert set(order) == {r["Lien_article"] for r in exp.collect()}
-    again = extract.append_new_links(read_table(spark, medium, "chat_messages"), TableStore(spark, f"{root}/watch", schemas.WATCH_ROWS), "Veille")
+    again = extract.append_new_links(read_table(spark, medium, "chat_messages"), TableStore(spark, f"{root}/watch", schemas.WATCH_ROWS), "Watch")
     r2 = again.collect()[0]
-    assert (r2["added"], r2["first_id"], r2["message"]) == (0, None, "No record has been added to the Veille table")
+    assert (r2["added"], r2["first_id"], r2["message"]) == (0, None, "No record has been added to the Watch table")
     assert ranked.count() >= new
 
 
