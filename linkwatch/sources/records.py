@@ -23,14 +23,26 @@ def read_records(spark: SparkSession, paths, fields: T.StructType) -> DataFrame:
     return raw.select(F.explode("records").alias("r")).select("r.id", "r.fields.*")
 
 
-def to_records(rows: DataFrame, id_col: str | None = "id") -> DataFrame:
-    """One envelope per partition as a JSON string column ``payload``.
+# Records per envelope when packing rows for the table service.
+RECORDS_PER_ENVELOPE = 500
 
-    Rows without an id (new rows for an append) leave ``id`` out of the record.
+
+def to_records(rows: DataFrame, id_col: str | None = "id", batch: int = RECORDS_PER_ENVELOPE) -> DataFrame:
+    """Envelopes of at most ``batch`` records, as a JSON string column ``payload``.
+
+    Records are grouped by input partition and by their position inside it
+    (``monotonically_increasing_id`` numbers rows consecutively within a
+    partition, the partition in its upper bits), so no envelope and no task
+    holds more than ``batch`` records. Rows without an id (new rows for an
+    append) leave ``id`` out of the record.
     """
+    if batch < 1:
+        raise ValueError("batch must be at least 1")
     cols = [c for c in rows.columns if c != id_col]
     rec = F.struct(*([F.col(id_col).alias("id")] if id_col else []), F.struct(*cols).alias("fields"))
-    packed = rows.select(F.spark_partition_id().alias("_p"), rec.alias("r")).groupBy("_p").agg(
-        F.collect_list("r").alias("records")
-    )
+    pid = F.spark_partition_id().cast("bigint")
+    index = F.monotonically_increasing_id() - F.shiftleft(pid, 33)
+    packed = rows.select(pid.alias("_p"), F.floor(index / F.lit(batch)).alias("_b"), rec.alias("r")).groupBy(
+        "_p", "_b"
+    ).agg(F.collect_list("r").alias("records"))
     return packed.select(F.to_json(F.struct("records")).alias("payload"))

@@ -78,8 +78,9 @@ def test_chat_export_round_trip(spark, tmp_path):
 
 def test_record_envelope_round_trip(spark, tmp_path):
     watch = read_table(spark, table_dir("odd"), "watch_rows")
-    payloads = [r["payload"] for r in to_records(watch.repartition(3)).collect()]
-    assert len(payloads) == 3
+    payloads = [r["payload"] for r in to_records(watch.repartition(3), batch=40).collect()]
+    sizes = sorted(len(json.loads(p)["records"]) for p in payloads)
+    assert sum(sizes) == watch.count() and max(sizes) == 40 and len(payloads) >= watch.count() / 40
     for i, p in enumerate(payloads):
         assert set(json.loads(p)) == {"records"}
         (tmp_path / f"batch-{i}.json").write_text(p, encoding="utf-8")
