@@ -112,19 +112,31 @@ def unknown_category_refs(watch: DataFrame, tax: DataFrame) -> DataFrame:
     return unknown.groupBy("item").agg(F.countDistinct("id").alias("rows"))
 
 
-def category_refs(parsed: DataFrame, tax: DataFrame) -> DataFrame:
-    """Names of each usable answer encoded as ids; null when no name maps."""
-    ok = parsed.where(~F.col("error"))
+def with_category_ids(parsed: DataFrame, tax: DataFrame) -> DataFrame:
+    """``parsed`` answers plus ``ids``: the names of each usable answer encoded
+    as taxonomy ids (unknown names dropped, order and repeats kept); null when
+    no name maps or the answer is unusable.
+
+    Adding the column to the parsed rows, instead of joining a second result
+    back on id, parses each answer once.
+    """
     if small_enough_for_map(tax):
-        ids = lookup_map(name_to_id(tax), "name", "ref_id")
-        found = _map_each(ok.select("id", "categories"), "categories", ids, lambda n: n)
+        table = lookup_map(name_to_id(tax), "name", "ref_id")
+        names = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
+        found = _map_each(parsed, names, table, lambda n: n)
         kept = F.filter("_found", lambda i: i.isNotNull())
-        return found.select("id", F.when(F.size(kept) > 0, kept).alias("ids"))
+        return found.withColumn("ids", F.when(~F.col("error") & (F.size(kept) > 0), kept)).drop("_found")
+    ok = parsed.where(~F.col("error"))
     items = ok.select("id", F.posexplode("categories").alias("p", "name"))
     mapped = items.join(name_to_id(tax), "name").groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("p", "ref_id"))), lambda x: x["ref_id"]).alias("ids")
     )
-    return ok.select("id").join(mapped, "id", "left").select("id", "ids")
+    return parsed.join(mapped, "id", "left")
+
+
+def category_refs(parsed: DataFrame, tax: DataFrame) -> DataFrame:
+    """Names of each usable answer encoded as ids; null when no name maps."""
+    return with_category_ids(parsed, tax).where(~F.col("error")).select("id", "ids")
 
 
 def _sorted_ignoring_case(labels: F.Column) -> F.Column:
