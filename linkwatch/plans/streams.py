@@ -56,13 +56,15 @@ def stream_room_daily_links(spark: SparkSession, base: str, root: str | None = N
 
 
 def stream_new_links(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """New links appended once each as export lines stream in; lines without
+    content or room go to the quarantine table by a second query on the same
+    source."""
     root = root or work_path(spark, "stream-new-links")
     lines = _source(spark, base, "chat_messages", files_per_batch)
-    q = J.new_links_stream(lines, read_table(spark, base, "watch_rows"), f"{root}/out", f"{root}/checkpoint",
-                           quarantine_root=f"{root}/quarantine")
+    quarantine = J.quarantine_stream(lines, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+    q = J.new_links_stream(lines, read_table(spark, base, "watch_rows"), f"{root}/out", f"{root}/checkpoint")
     _run(q)
-    for other in spark.streams.active:
-        other.awaitTermination()
+    _run(quarantine)
     return read_current(spark, f"{root}/out", ["Lien_article"], NEW_LINKS)
 
 

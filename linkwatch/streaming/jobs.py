@@ -79,20 +79,23 @@ def room_daily_links_stream(lines: DataFrame, sink_root: str, checkpoint: str, l
     return _start(agg, sink_root, checkpoint, **kw)
 
 
-def new_links_stream(lines: DataFrame, stored: DataFrame, sink_root: str, checkpoint: str,
-                     quarantine_root: str | None = None, **kw) -> StreamingQuery:
+def quarantine_stream(lines: DataFrame, quarantine_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Lines that fail the message checks, appended to the quarantine table."""
+    bad = lines.select("export_file", "pos", "event_id", "room_id", rejection_reason().alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+    w = bad.writeStream.option("checkpointLocation", checkpoint).format("parquet").option("path", quarantine_root)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
+def new_links_stream(lines: DataFrame, stored: DataFrame, sink_root: str, checkpoint: str, **kw) -> StreamingQuery:
     """New external links; the first message by file order decides each row.
 
     Links already in ``stored`` (the watch table before the stream starts) are
     dropped by a stream-static anti-join. Per link the state keeps the earliest
     message seen, so a line that arrives after a later one still wins.
     """
-    if quarantine_root is not None:
-        bad = lines.select("export_file", "pos", "event_id", "room_id", rejection_reason().alias("reason")).where(
-            F.col("reason").isNotNull()
-        )
-        bad.writeStream.option("checkpointLocation", checkpoint + "-quarantine").trigger(availableNow=True).format(
-            "parquet").option("path", quarantine_root).start()
     usable = lines.where(F.col("content").isNotNull() & F.col("room_id").isNotNull())
     msgs = with_message_link(usable).where(F.col("link").isNotNull())
     known = stored.select(F.col("Lien_article").alias("link")).where(F.col("link").isNotNull()).distinct()

@@ -106,3 +106,11 @@ def test_stream_restart_neither_loses_nor_repeats(spark, medium, tmp_path):
 def test_stream_page_snapshots(spark, medium):
     got = streams.stream_page_snapshots(spark, medium)
     assert_same(rows_of(got), rows_of(read_table(spark, medium, "page_snapshots")))
+
+
+def test_stream_quarantine_holds_the_rejected_lines(spark, medium, tmp_path):
+    root = str(tmp_path / "run")
+    streams.stream_new_links(spark, medium, root=root)
+    held = spark.read.parquet(f"{root}/quarantine")
+    assert_same(rows_of(held.select("export_file", "pos", "event_id", "room_id", "reason")),
+                rows_of(chat.validate_chat_export(spark, medium)))
