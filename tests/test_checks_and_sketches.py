@@ -81,3 +81,34 @@ def test_top_domains_estimate(spark, folder):
         assert abs(r["messages_est"] - exact[r["host"]]) <= 0.001 * n
     must = {h for h, c in exact.items() if c > kth + 0.002 * n}
     assert must <= {r["host"] for r in got}
+
+
+def test_late_messages_against_brute_force_with_tiny_blocks(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from linkwatch import schemas
+    from linkwatch.operators.messages import late_messages
+
+    rnd = random.Random(11)
+    rows = []
+    for f in ["a.json", "b.json", "c.json"]:
+        n = rnd.randint(1, 60)
+        for pos in range(n):
+            ts = rnd.randint(0, 50)
+            rows.append((f, pos, ts))
+            if rnd.random() < 0.1:  # an exact copy of the line
+                rows.append((f, pos, ts))
+    full = [(f, p, None, None, None, ts, None) for f, p, ts in rows]
+    chat = spark.createDataFrame(full, schemas.CHAT_MESSAGES)
+    expected = set()
+    for f in {r[0] for r in rows}:
+        lines = sorted({(p, ts) for ff, p, ts in rows if ff == f})
+        for i, (p, ts) in enumerate(lines):
+            before = [t for _, t in lines[:i]]
+            if before and max(before) > ts:
+                expected.add((f, p, max(before) - ts))
+    for block in [1, 2, 3, 7, 4096]:
+        got = {tuple(r) for r in late_messages(chat, block).select("export_file", "pos", F.col("lag_ms")).collect()}
+        assert got == expected, block
