@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwatch.operators.sequence import with_sequence
 from linkwatch.operators.taxonomy import category_labels, section_labels, section_order
+from linkwatch.functions.text import clean_text
 from linkwatch.operators.watch import kept_rows
 
 
@@ -19,8 +20,14 @@ def label_best_section(tax: DataFrame) -> DataFrame:
 
 def section_assignment(watch: DataFrame, tax: DataFrame) -> DataFrame:
     """Each kept row in the first section (by rank) holding one of its labels."""
-    kept = kept_rows(watch)
-    labels = category_labels(kept, tax).select("id", F.explode("labels").alias("label"))
+    return place_rows(kept_rows(watch), tax)
+
+
+def place_rows(rows: DataFrame, tax: DataFrame) -> DataFrame:
+    """``(id, Rubrique, rank)``: each of ``rows`` in the first section, by rank,
+    whose labels include one of the row's display labels; rows without such a
+    section are left out."""
+    labels = category_labels(rows, tax).select("id", F.explode("labels").alias("label"))
     hits = labels.join(label_best_section(tax), "label")
     placed = hits.groupBy("id").agg(F.min("best").alias("best"))
     return placed.select("id", F.col("best.Rubrique").alias("Rubrique"), F.col("best.rank").alias("rank"))
@@ -57,3 +64,19 @@ def newsletter_lines(watch: DataFrame, tax: DataFrame) -> DataFrame:
     lines = blocks.select("rank", "kind", "id", F.posexplode(F.split("block", "\n")).alias("n", "line"))
     numbered = with_sequence(lines, ["rank", "kind", "id", "n"], "ord")
     return numbered.select("ord", "line")
+
+
+def issue_sections(watch: DataFrame, tax: DataFrame) -> DataFrame:
+    """Per published issue and section: how many articles the issue held there.
+
+    Published rows are kept rows whose ``Lien_veille`` (the issue url, cleaned)
+    is not empty; each is placed in its first section by the newsletter's rule.
+    """
+    issue = clean_text(F.col("Lien_veille"))
+    published = watch.where(F.col("A_garder") & (issue != F.lit(""))).select("*", issue.alias("issue"))
+    placed = place_rows(published, tax)
+    return (
+        published.select("id", "issue").join(placed, "id")
+        .groupBy("issue", "Rubrique", "rank").agg(F.count(F.lit(1)).alias("articles"))
+        .select("issue", "Rubrique", "rank", "articles")
+    )

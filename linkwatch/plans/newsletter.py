@@ -9,6 +9,7 @@ from linkwatch.session import work_path
 from linkwatch.sinks.text_file import write_lines
 from linkwatch.sources.tables import read_table
 from linkwatch.plans import sql_fragments as Q
+from linkwatch.functions.text import clean_text_sql
 
 
 # DuckDB SQL stating the result of the newsletter steps, over the same tables.
@@ -40,6 +41,13 @@ SELECT row_number() OVER (ORDER BY rank, kind, id, n) AS ord, line FROM lines
 """
 
 
+ISSUE_SECTIONS_SQL = f"""
+WITH {Q.SECTION_CTES.replace("WHERE A_garder AND Lien_veille = ''", "WHERE A_garder AND " + clean_text_sql("Lien_veille") + " <> ''")}
+SELECT {clean_text_sql("kept.Lien_veille")} AS issue, sa.Rubrique, so.rank, count(*) AS articles
+FROM sa JOIN so USING (Rubrique) JOIN kept USING (id)
+GROUP BY ALL
+"""
+
 def section_assignment(spark: SparkSession, base: str) -> DataFrame:
     return N.section_assignment(read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy")).select(
         "id", "Rubrique"
@@ -56,3 +64,9 @@ def newsletter_lines(spark: SparkSession, base: str, out: str | None = None) ->
     lines = N.newsletter_lines(read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy"))
     write_lines(lines, out or work_path(spark, "newsletter"))
     return lines
+
+
+def issue_sections(spark: SparkSession, base: str) -> DataFrame:
+    """Per published issue and section, the articles it held: how past issues
+    were composed."""
+    return N.issue_sections(read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy"))
