@@ -122,70 +122,87 @@ def _chat(spark: SparkSession, base: str, regex_work: bool = True) -> DataFrame:
 
 
 def chat_scan(spark: SparkSession, base: str) -> DataFrame:
+    """One flat row per export line; a missing body or formatted body reads as ''."""
     return M.chat_scan(_chat(spark, base, regex_work=False))
 
 
 def validate_chat_export(spark: SparkSession, base: str) -> DataFrame:
+    """Lines without content, room or event id, with the first failing check as reason."""
     return M.validate_chat_export(_chat(spark, base, regex_work=False))
 
 
 def message_permalinks(spark: SparkSession, base: str) -> DataFrame:
+    """The permalink of each line, built from its room and event ids."""
     return M.message_permalinks(_chat(spark, base, regex_work=False))
 
 
 def html_links(spark: SparkSession, base: str) -> DataFrame:
+    """First external anchor of each line's HTML, quoted replies and internal links left out, and its text."""
     return M.html_links(_chat(spark, base))
 
 
 def raw_links(spark: SparkSession, base: str) -> DataFrame:
+    """First plain-text url of each line's formatted body; null when that one is internal."""
     return M.raw_links(_chat(spark, base))
 
 
 def paris_time(spark: SparkSession, base: str) -> DataFrame:
+    """Send time of each line as Paris wall-clock text to the minute."""
     return M.paris_times(_chat(spark, base, regex_work=False))
 
 
 def message_all_links(spark: SparkSession, base: str) -> DataFrame:
+    """Every external link of each line's plain body, in order, without repeats."""
     return M.message_all_links(_chat(spark, base))
 
 
 def message_links(spark: SparkSession, base: str) -> DataFrame:
+    """One row per distinct link from its first message in file order: title, permalink, text, time."""
     return M.message_links(_chat(spark, base)).select("link_text", "hyperlink", "msg_link", "body", "origin_server_ts")
 
 
 def link_share_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per link: messages, rooms, first and last share time; each event id counts once."""
     return M.link_share_counts(_chat(spark, base))
 
 
 def room_daily_links(spark: SparkSession, base: str) -> DataFrame:
+    """Per room and Paris day: messages, messages with a link, distinct links."""
     return M.room_daily_links(_chat(spark, base))
 
 
 def top_domains(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` sites whose links were shared in most messages, ranked."""
     return M.top_domains(_chat(spark, base), k)
 
 
 def sender_link_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per sender: messages with a link, distinct links, links they shared first."""
     return M.sender_link_counts(_chat(spark, base))
 
 
 def cross_export_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Event ids present in several export files or several times in one."""
     return M.cross_export_repeats(_chat(spark, base, regex_work=False))
 
 
 def late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Lines sent before a line that precedes them in their file, with how late they are."""
     return M.late_messages(_chat(spark, base, regex_work=False))
 
 
 def approx_room_link_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct links per room, estimated with a HyperLogLog sketch."""
     return SK.approx_room_link_reach(_chat(spark, base))
 
 
 def approx_share_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Quantiles of shares per link, approximate within a stated rank error; the maximum exact."""
     return SK.approx_share_quantiles(_chat(spark, base))
 
 
 def approx_top_domains(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The ``k`` most shared sites and their message counts, in one aggregation."""
     return SK.approx_top_domains(_chat(spark, base), k)
 
 

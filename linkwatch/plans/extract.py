@@ -64,14 +64,17 @@ UNION ALL SELECT 'placed_rows', count(*) FROM sa
 
 
 def extract_new_links(spark: SparkSession, base: str) -> DataFrame:
+    """The new watch rows extract would add: one per external link not stored yet."""
     return E.extract_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
 
 
 def monthly_new_links(spark: SparkSession, base: str) -> DataFrame:
+    """New links per month of their Date."""
     return E.monthly_new_links(read_table(spark, base, "chat_messages", spread_rows=True), read_table(spark, base, "watch_rows"))
 
 
 def report_message(added: F.Column, first: F.Column, last: F.Column, table: str) -> F.Column:
+    """The append report's text: how many rows were added and their id range."""
     return F.when(added == 0, F.lit(f"No record has been added to the {table} table")).otherwise(
         F.concat(
             added.cast("string"), F.lit(f" records have been added to the {table} table, from id "),

@@ -49,12 +49,14 @@ GROUP BY ALL
 """
 
 def section_assignment(spark: SparkSession, base: str) -> DataFrame:
+    """Each kept row in its first section by rank, and in no other."""
     return N.section_assignment(read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy")).select(
         "id", "Rubrique"
     )
 
 
 def section_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Articles per newsletter section in the next issue."""
     return N.section_sizes(read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy"))
 
 

@@ -80,49 +80,61 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def taxonomy_maps(spark: SparkSession, base: str) -> DataFrame:
+    """Category id to cleaned label, with the id each label maps back to."""
     return T.taxonomy_maps(_t(spark, base, "taxonomy"))
 
 
 def vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """The closed list of category names offered to the model, in order of first id."""
     return T.vocabulary(_t(spark, base, "taxonomy"))
 
 
 def category_names(spark: SparkSession, base: str) -> DataFrame:
+    """Each row's reference list decoded to names; marker and unknown ids dropped."""
     return T.category_names(_t(spark, base, "watch_rows"), _t(spark, base, "taxonomy"))
 
 
 def unknown_category_refs(spark: SparkSession, base: str) -> DataFrame:
+    """Reference items that match no category, with how many rows hold them."""
     return T.unknown_category_refs(_t(spark, base, "watch_rows"), _t(spark, base, "taxonomy"))
 
 
 def taxonomy_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Taxonomy entries that make lookups ambiguous, one row per finding."""
     return T.taxonomy_conflicts(_t(spark, base, "taxonomy"))
 
 
 def section_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Per newsletter section, the labels that place an article in it."""
     return T.section_labels(_t(spark, base, "taxonomy"))
 
 
 def section_order(spark: SparkSession, base: str) -> DataFrame:
+    """One order number and one rank per newsletter section."""
     return T.section_order(_t(spark, base, "taxonomy"))
 
 
 def category_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Display labels of each kept row, sorted without regard to case."""
     return T.category_labels(kept_rows(_t(spark, base, "watch_rows")), _t(spark, base, "taxonomy"))
 
 
 def parsed_answers(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw model answer parsed into title, summary and category names, or flagged unusable."""
     return A.parsed_answers(_t(spark, base, "model_answers"))
 
 
 def answer_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Model answers counted by outcome: ok, empty, unmapped or error."""
     return A.answer_outcomes(_t(spark, base, "model_answers"), _t(spark, base, "taxonomy"))
 
 
 def category_refs(spark: SparkSession, base: str) -> DataFrame:
+    """Category names of each usable answer encoded as taxonomy ids."""
     parsed = A.parsed_answers(_t(spark, base, "model_answers"))
     return T.category_refs(parsed, _t(spark, base, "taxonomy"))
 
 
 def category_examples(spark: SparkSession, base: str, n: int = C.DEFAULT_EXAMPLES) -> DataFrame:
+    """The first ``n`` categorised rows as worked examples for the prompt."""
     return C.category_examples(_t(spark, base, "watch_rows"), _t(spark, base, "taxonomy"), n)

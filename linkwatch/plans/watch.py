@@ -147,42 +147,52 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, base: str) -> DataFrame:
+    """Watch text cells with null, blank and the literal None read as ''."""
     return W.clean_cells(_t(spark, base, "watch_rows"))
 
 
 def todo_rows(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
+    """Ids of the rows still to process; with ``limit`` only the smallest ids."""
     return W.todo_rows(_t(spark, base, "watch_rows"), limit).select("id")
 
 
 def duplicate_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each row's share count marks it as a duplicate to skip."""
     return W.duplicate_flags(_t(spark, base, "watch_rows"))
 
 
 def all_links(spark: SparkSession, base: str) -> DataFrame:
+    """External links of the link cell and of the summary cell of each row."""
     return W.link_cells(_t(spark, base, "watch_rows"))
 
 
 def candidate_links(spark: SparkSession, base: str) -> DataFrame:
+    """Per row, the links to try in order: the link cell's, then the summary's."""
     return W.candidate_links(_t(spark, base, "watch_rows"))
 
 
 def fallback_text(spark: SparkSession, base: str) -> DataFrame:
+    """The text used when no link works: the row's title and summary."""
     return W.fallback_texts(_t(spark, base, "watch_rows"))
 
 
 def kept_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows kept for the newsletter and not yet published."""
     return W.kept_rows(_t(spark, base, "watch_rows")).select("id")
 
 
 def stored_link_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Links stored on more than one row, with the row ids."""
     return W.stored_link_repeats(_t(spark, base, "watch_rows"))
 
 
 def backlog_age(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of Date: rows, rows still to process, duplicates among them."""
     return W.backlog_age(_t(spark, base, "watch_rows"))
 
 
 def category_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per category name and month of Date."""
     watch = _t(spark, base, "watch_rows")
     names = category_names(watch, _t(spark, base, "taxonomy"))
     months = watch.select("id", month_of_date().alias("month")).where(F.col("month").isNotNull())
@@ -191,24 +201,30 @@ def category_monthly_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def working_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Page snapshots whose fetch answered with a usable page."""
     return P.working_pages(_t(spark, base, "page_snapshots"))
 
 
 def page_text(spark: SparkSession, base: str) -> DataFrame:
+    """Plain text of each working page as given to the model: title, description, body text."""
     return P.page_texts(read_table(spark, base, "page_snapshots", spread_rows=True))
 
 
 def domain_reachability(spark: SparkSession, base: str) -> DataFrame:
+    """Per site: pages fetched, working, not found, no answer, and the working share."""
     return P.domain_reachability(_t(spark, base, "page_snapshots"))
 
 
 def resolved_links(spark: SparkSession, base: str) -> DataFrame:
+    """Each row's first candidate link with a working page; null when none has one."""
     return P.resolved_links(_t(spark, base, "watch_rows"), _t(spark, base, "page_snapshots"))
 
 
 def dead_link_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows with links of which none has a working page, for manual repair."""
     return P.dead_link_rows(_t(spark, base, "watch_rows"), _t(spark, base, "page_snapshots"))
 
 
 def row_status(spark: SparkSession, base: str) -> DataFrame:
+    """How the complete job treats each row to process: duplicate, page, existing text or no link."""
     return C.row_status(_t(spark, base, "watch_rows"), _t(spark, base, "page_snapshots"), _t(spark, base, "taxonomy"))
