@@ -42,9 +42,12 @@ def small_enough_for_map(tax: DataFrame) -> bool:
 
 def lookup_map(pairs: DataFrame, key: str, value: str) -> F.Column:
     """The ``(key, value)`` rows of a small table as one map value, computed once
-    by a scalar subquery. Keys must be unique and non-null."""
+    by a scalar subquery. Null keys are left out; keys are unique in a taxonomy
+    that keeps its promise, and should one repeat the smallest value stands
+    rather than the map failing."""
+    one = pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
     entries = F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
-    return pairs.where(F.col(key).isNotNull()).agg(F.map_from_entries(entries).alias("m")).scalar()
+    return one.agg(F.map_from_entries(entries).alias("m")).scalar()
 
 
 def _map_each(rows: DataFrame, items: str, table: F.Column, key) -> DataFrame:
