@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from linkwatch import schemas
 
 
+def _file_name() -> F.Column:
+    """The export file's name as written: Spark gives it percent-encoded (a
+    space reads '%20'); a literal '+' is protected so decoding keeps it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_chat_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read chat export JSON files into the flat ``chat_messages`` shape."""
     raw = (
@@ -23,7 +29,7 @@ def read_chat_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .json(paths)
     )
     exploded = raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("export_file"),
+        _file_name().alias("export_file"),
         F.posexplode_outer("messages").alias("pos", "m"),
     ).where(F.col("m").isNotNull())
     return exploded.select(

@@ -106,3 +106,12 @@ def test_sequence_numbers_follow_the_order(spark):
     got = sorted((r["k"], r["n"]) for r in numbered.collect())
     assert got == [(k, 101 + k) for k in range(5000)]
     assert Counter(n for _, n in got).most_common(1)[0][1] == 1
+
+
+def test_chat_export_file_names_as_written(spark, tmp_path):
+    # File names made up for the test: a space, a plus and a percent sign.
+    for name in ["export 1.json", "export 1+2%.json"]:
+        doc = {"messages": [{"event_id": f"${name}", "room_id": "!r:x", "origin_server_ts": 1, "content": {"body": "x"}}]}
+        (tmp_path / name).write_text(json.dumps(doc), encoding="utf-8")
+    got = sorted(r["export_file"] for r in read_chat_export(spark, str(tmp_path)).collect())
+    assert got == ["export 1+2%.json", "export 1.json"]
