@@ -201,19 +201,18 @@ class Tokenizer:
         return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
 
 
-tokenizer = lru_cache(maxsize=2)(Tokenizer)
-
-
-def definition(df: DataFrame, path: str) -> str:
-    """The text of a tokenizer file, read by the session that owns ``df``'s data or from the local disk."""
-    with open(path, encoding="utf-8") as f:
-        return f.read()
+@lru_cache(maxsize=2)
+def tokenizer(definition: str) -> Tokenizer:
+    """The tokenizer of a definition, built once per worker."""
+    return Tokenizer(definition)
 
 
 def _apply(df: DataFrame, path: str, column: str, to: str, kind: T.DataType, make) -> DataFrame:
     """Add column ``to``, made from ``column`` by ``make(tokenizer, values)`` in blocks of bounded size."""
-    source = df.sparkSession.sparkContext.broadcast(definition(df, path))
-    schema = T.StructType([f for f in df.schema if f.name != to] + [T.StructField(to, kind)])
+    with open(path, encoding="utf-8") as f:
+        source = df.sparkSession.sparkContext.broadcast(f.read())
+    kept = [f for f in df.schema if f.name != to]
+    schema = T.StructType([*kept, T.StructField(to, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tok = tokenizer(source.value)
@@ -221,8 +220,8 @@ def _apply(df: DataFrame, path: str, column: str, to: str, kind: T.DataType, mak
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
                 made = make(tok, rows.column(rows.schema.get_field_index(column)))
-                kept = [f.name for f in df.schema if f.name != to]
-                yield pa.RecordBatch.from_arrays([rows.column(rows.schema.get_field_index(c)) for c in kept] + [made], names=[*kept, to])
+                columns = [rows.column(rows.schema.get_field_index(f.name)) for f in kept]
+                yield pa.RecordBatch.from_arrays([*columns, made], names=schema.names)
 
     return df.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkwatch.llm.tables import stored
+from linkwatch.llm.tables import stored, without
 from linkwatch.llm.words import BY_PUNCTUATION, blocks, word_hashes
 
 WINDOW = 10
@@ -228,5 +228,4 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` (null included) are judged together: all go if one is contaminated.
     """
-    bad = search(build_index(docs), items, slop=0).where(F.size("items") > 0).select(F.col("key").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]), "left_anti")
+    return without(docs, "doc_id", search(build_index(docs), items, slop=0).where(F.size("items") > 0).select("key"))

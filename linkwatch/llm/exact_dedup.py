@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwatch.llm.tables import key_filter, maybe_in, stored
+from linkwatch.llm.tables import key_filter, maybe_in, stored, without
 
 PREFIX = 200
 
@@ -59,9 +59,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without those whose text equals that of a row with a smaller ``doc_id``.
 
     Columns stay as they are. Rows without ``doc_id`` go when a row with one has
-    their text. Rows that repeat both id and text all stay for their first to be
-    chosen: one of them is kept.
+    their text; rows that repeat an id are one document and stay or go together.
     """
-    groups = copy_groups(docs)
-    gone = groups.where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    return without(docs, "doc_id", copy_groups(docs).where(~F.col("kept")).select("doc_id"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkwatch.llm.graph import components
-from linkwatch.llm.tables import key_filter, maybe_in, stored
+from linkwatch.llm.tables import key_filter, maybe_in, stored, without
 from linkwatch.llm.words import BY_SPACE, blocks, mix, shingles, word_hashes
 
 BANDS, ROWS = 32, 8
@@ -212,5 +212,4 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies (the one with the smallest ``doc_id``); columns stay as they are."""
-    gone = near_groups(docs).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    return without(docs, "doc_id", near_groups(docs).where(~F.col("kept")).select("doc_id"))

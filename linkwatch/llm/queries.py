@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwatch.llm import bpe, decontamination, exact_dedup, near_dedup
+from linkwatch.llm import bpe, decontamination, exact_dedup, language, near_dedup, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -51,3 +51,18 @@ def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents equal up to white space; the one with the smallest id is kept."""
     digest = F.sha2(exact_dedup.normalised(), 256)
     return exact_dedup.copy_groups(table(spark, base, "documents"), carry={"text_sha256": digest})
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score of each document; a fifth of the labelled documents is never learned from."""
+    docs, out = table(spark, base, "documents"), toxicity.held_out("doc_id", 5, 0)
+    model = toxicity.train(docs, table(spark, base, "labels"), ~out)
+    scored = toxicity.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is never learned from."""
+    docs, out = table(spark, base, "documents"), toxicity.held_out("doc_id", 4, 2)
+    found = language.predict(docs.select("doc_id", "text"), language.train(docs.where(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")

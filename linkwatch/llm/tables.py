@@ -49,3 +49,14 @@ def maybe_in(df: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
         .withColumn("maybe_in", hit)
         .drop("filter_bit", "filter_block", "filter_bits")
     )
+
+
+def without(df: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not in the only column of ``gone``; a null key matches a null.
+
+    Rows that the key filter clears stay where they are; only the others are shuffled for the exact test.
+    """
+    gone = gone.toDF("gone_key").distinct()
+    rows = maybe_in(df.select(F.struct("*").alias("row"), F.col(key).alias("own_key")), F.col("own_key"), key_filter(gone, F.col("gone_key")))
+    tested = rows.where("maybe_in").join(gone, rows["own_key"].eqNullSafe(gone["gone_key"]), "left_anti")
+    return rows.where("not maybe_in").select("row.*").unionAll(tested.select("row.*"))

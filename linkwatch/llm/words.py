@@ -48,10 +48,11 @@ def _pieces(data: bytes) -> Iterator[tuple[int, bytes]]:
         at = to
 
 
-def word_hashes(texts: list[str | None], table: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], table: bytes, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of all texts in order, and where each text's words begin.
 
     The second array has one entry more than ``texts``; a null text has no words.
+    With ``prefix``, only that many bytes of each word count.
     """
     encoded = [b"" if t is None else t.encode("utf-8", "surrogatepass") for t in texts]
     data = b" ".join(encoded).translate(table)
@@ -67,7 +68,10 @@ def word_hashes(texts: list[str | None], table: bytes) -> tuple[np.ndarray, np.n
         first = np.cumsum(lengths) - lengths
         place = np.arange(first[-1] + lengths[-1]) - np.repeat(first, lengths)
         powers = POWERS if lengths.max() <= len(POWERS) else np.cumprod(np.full(lengths.max(), MULTIPLIER), dtype=np.uint64)
-        hashes.append(mix(np.add.reduceat(BYTE_VALUES[raw[inside]] * powers[place], first)))
+        weighted = BYTE_VALUES[raw[inside]] * powers[place]
+        if prefix is not None:
+            weighted[place >= prefix] = 0
+        hashes.append(mix(np.add.reduceat(weighted, first)))
         begins.append(starts + offset)
     bounds = np.searchsorted(np.concatenate(begins), ends, side="left")
     return np.concatenate(hashes), np.concatenate([[0], bounds]).astype(np.int64)
