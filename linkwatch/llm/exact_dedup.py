@@ -43,7 +43,9 @@ def copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", carry:
     hashed = stored(again.withColumn("hash", F.when(F.col("maybe_in"), F.sha2("content", 256))).drop("content", "maybe_in"), "hashes")
 
     group = ["size", "prefix", "hash"]
+    # Written first: a join of two fresh shuffles can be split where one group is large.
     copies = hashed.where("hash is not null").groupBy(*group).agg(F.min("own_id").alias("keep_id"), F.count("*").alias("group_size"))
+    copies = stored(copies, "copies")
     alone = hashed.where("hash is null").withColumns({"keep_id": F.col("own_id"), "group_size": F.lit(1).cast("long")})
     rows = hashed.where("hash is not null").join(copies, group).unionByName(alone)
     return rows.select(

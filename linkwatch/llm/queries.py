@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwatch.llm import bpe, decontamination, exact_dedup, language, near_dedup, toxicity
+from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, personal_data, secrets, toxicity
+from linkwatch.llm.spans import count_of, listed
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -66,3 +67,32 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs, out = table(spark, base, "documents"), toxicity.held_out("doc_id", 4, 2)
     found = language.predict(docs.select("doc_id", "text"), language.train(docs.where(~out)))
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def secret_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets in each document: counts and a digest of the three basic kinds, and all spans."""
+    found = secrets.find_secrets(table(spark, base, "documents"))
+    return found.select(
+        "doc_id",
+        *(count_of("spans", kind).alias(f"n_{kind}") for kind in secrets.BASE),
+        F.sha2(listed("spans", f"s.kind in {secrets.BASE}"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the four basic kinds, and all spans."""
+    found = personal_data.find_personal_data(table(spark, base, "documents"))
+    return found.select(
+        "doc_id",
+        *(count_of("spans", kind).alias(f"n_{kind}") for kind in personal_data.BASIC),
+        F.sha2(listed("spans", f"s.kind in {personal_data.BASIC}"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model and unigram scores of each document; a tenth of them is never learned from."""
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    scored = lm_score.score_documents(docs, ~toxicity.held_out("doc_id", 10, 0))
+    return scored.withColumn("held_out", toxicity.held_out("doc_id", 10, 0))
