@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, personal_data, secrets, toxicity
+from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, passages, personal_data, secrets, toxicity
 from linkwatch.llm.spans import count_of, listed
 
 
@@ -96,3 +96,9 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents").select("doc_id", "text")
     scored = lm_score.score_documents(docs, ~toxicity.held_out("doc_id", 10, 0))
     return scored.withColumn("held_out", toxicity.held_out("doc_id", 10, 0))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with others."""
+    found = passages.repeated_passages(table(spark, base, "documents"))
+    return found.withColumn("n_repeated", decontamination.covered("spans"))

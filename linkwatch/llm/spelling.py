@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-#: Contexts: this many bytes before the current one; 0 is none, -1 the whole word so far.
-ORDERS = (0, 1, 2, 3, 5, -1)
+#: Contexts: this many bytes before the current one; -1 the whole word so far.
+ORDERS = (1, 2, 3, 4, 6, -1)
 SLOTS = 1 << 18
 GATES, LEVELS = 5, 24
 END = b"\x00"
@@ -66,7 +66,7 @@ class SpellingModel:
         no, yes = self.refined[0][gate, level], self.refined[1][gate, level]
         return inputs, gate, plain, (plain * 30 + yes) / (30 + no + yes)
 
-    def learn(self, words: list[bytes], rate: float = 0.02) -> None:
+    def learn(self, words: list[bytes], rate: float = 0.01) -> None:
         """Online pass over words that are part of the counts: weights first, then the refining table, batch after batch."""
         for at in range(0, len(words), 50):
             _, bit, slots = bits_of(words[at : at + 50])
