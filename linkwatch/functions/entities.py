@@ -1,51 +1,56 @@
-"""HTML character references, decoded with column expressions.
+"""HTML character references, decoded with column expressions in one pass.
 
-Named references from a fixed list, then decimal and hexadecimal numeric ones,
-then ``&amp;`` last so that ``&amp;lt;`` stays the text ``&lt;``. A reference
-without its semicolon is left as written (``?a=1&lang=fr`` stays).
+All named references that end in a semicolon are known, and decimal and
+hexadecimal ones. A reference without its semicolon, or with an unknown name, is
+left as written (``?a=1&lang=fr`` stays).
 """
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkwatch.functions.text import let
 
-# Named character references decoded, as (name, character): the markup
-# characters, the apostrophe, no-break space and the two signs news pages use.
-NAMED_ENTITIES = [
-    ("lt", "<"),
-    ("gt", ">"),
-    ("quot", '"'),
-    ("apos", "'"),
-    ("nbsp", " "),
-    ("copy", "©"),
-    ("middot", "·"),
-]
+REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+#: Separate the entries of the name table; no name and no decoded text holds them.
+_ENTRY, _VALUE = "\u0001", "\u0002"
+#: Numbers 128 to 159 stand for the characters that Windows-1252 has there.
+_WINDOWS = {f"#{n}": bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)}
+_TABLE = _ENTRY.join(f"{name}{_VALUE}{text}" for name, text in ({k[:-1]: v for k, v in html5.items() if k[-1] == ";"} | _WINDOWS).items())
+
 
+def _named() -> Column:
+    """The name table as one constant map."""
+    return F.str_to_map(F.lit(_TABLE), F.lit(_ENTRY), F.lit(_VALUE))
 
-def _codepoint_text(n: Column) -> Column:
-    """The one-character string of code point ``n`` (UTF-32 bytes, big endian)."""
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32")
 
+def _text_of(name: Column) -> Column:
+    """The text that a reference stands for, without its ``&`` and ``;``; null for an unknown name.
 
-def _decode_numeric(s: Column) -> Column:
-    def by_decimal(acc, n):
-        return F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")), _codepoint_text(n.try_cast("bigint")))
+    Zero, surrogates and numbers beyond Unicode become the replacement character.
+    """
+    digits = F.regexp_replace(name, "^#[xX]?0*", "")
+    number = F.when(F.length(digits) > 7, F.lit(0x110000)).when(
+        F.lower(name).startswith("#x"), F.conv(digits, 16, 10).try_cast("bigint")
+    ).otherwise(digits.try_cast("bigint"))
 
-    def by_hex(acc, ref):
-        digits = F.regexp_extract(ref, r"([0-9a-fA-F]+);", 1)
-        return F.replace(acc, ref, _codepoint_text(F.conv(digits, 16, 10).try_cast("bigint")))
+    def character(n: Column) -> Column:
+        valid = (n > 0) & (n < 0x110000) & ~n.between(0xD800, 0xDFFF)
+        plain = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, n).otherwise(F.lit(0xFFFD))), 8, "0")), "UTF-32")
+        return F.coalesce(F.when(n.between(128, 159), F.try_element_at(_named(), F.concat(F.lit("#"), n.cast("string")))), plain)
 
-    dec = F.aggregate(F.regexp_extract_all(s, F.lit(r"&#([0-9]{1,7});"), 1), s, by_decimal)
-    return let(dec, lambda d: F.aggregate(F.regexp_extract_all(d, F.lit(r"&#[xX][0-9a-fA-F]{1,6};"), 0), d, by_hex))
+    return F.when(name.startswith("#"), let(F.coalesce(number, F.lit(0)), character)).otherwise(F.try_element_at(_named(), name))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode character references in ``c``."""
-    out = c
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    out = let(out, lambda s: F.when(s.contains("&#"), _decode_numeric(s)).otherwise(s))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode character references in ``c``; what a reference decodes to is not read again."""
+
+    def joined(s: Column) -> Column:
+        names = F.regexp_extract_all(s, F.lit(REFERENCE), 1)
+        texts = F.transform(names, lambda n: F.coalesce(_text_of(n), F.concat(F.lit("&"), n, F.lit(";"))))
+        return F.array_join(F.zip_with(F.split(s, REFERENCE, -1), texts, lambda gap, text: F.concat(gap, F.coalesce(text, F.lit("")))), "")
+
+    return let(c, lambda s: F.when(s.contains("&"), joined(s)).otherwise(s))

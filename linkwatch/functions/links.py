@@ -26,9 +26,12 @@ TRAILING_PUNCT = ".,;"
 # HTML pieces.
 _COMMENT = r"(?s)<!--.*?(-->|\z)"
 _MX_REPLY = r"(?is)<mx-reply\b[^>]*>(.*?</mx-reply\s*>|.*)"
-_ANCHOR = r"(?is)<a(\s[^>]*)?>(.*?)</a\s*>"
-_HREF = r"""(?is)(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
-TAG = r"<[a-zA-Z/!?][^>]*>"
+# The rest of a tag up to its end; a '>' inside quotes does not end it.
+ATTRS = r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+"""
+# An anchor without closing tag ends where the next one begins, or with the text.
+_ANCHOR = rf"(?is)<a(\s{ATTRS})?>(.*?)(?:</a\s*>|(?=<a[\s>])|\z)"
+# The second form is for tags with a single quote mark too many.
+TAG = rf"<[a-zA-Z/!?]{ATTRS}>|<[a-zA-Z/!?][^>]*>"
 # What a removed node becomes: a tag of its own, so neighbouring text stays apart.
 REMOVED = "<!>"
 # Joins text pieces for one decoding pass; it cannot occur in HTML text.
@@ -89,7 +92,9 @@ def _attr_value(attrs: Column, pattern: str) -> Column:
 
 
 def attr_pattern(name: str) -> str:
-    return rf"""(?is)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
+    """The first attribute ``name`` of a tag, whose value is one of three groups; values of others are passed over whole."""
+    other = rf"""(?!{name}\s*=)[^\s=>/"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>]*+))?+"""
+    return rf"""(?is)\A(?:<\w++)?+(?:[\s/]*+{other})*+[\s/]*+{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*))"""
 
 
 def html_link(formatted_body: Column) -> Column:
@@ -108,7 +113,7 @@ def html_link(formatted_body: Column) -> Column:
         F.regexp_extract_all(b, F.lit(_ANCHOR), 2).alias("inner"),
     ))
     cands = F.transform(
-        anchors, lambda a: F.struct(_attr_value(a["attrs"], _HREF).alias("href"), a["inner"].alias("inner"))
+        anchors, lambda a: F.struct(_attr_value(a["attrs"], attr_pattern("href")).alias("href"), a["inner"].alias("inner"))
     )
     good = F.filter(
         cands,

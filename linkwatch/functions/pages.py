@@ -12,7 +12,7 @@ import functools
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkwatch.functions.links import REMOVED, attr_pattern, text_pieces
+from linkwatch.functions.links import ATTRS, REMOVED, attr_pattern, text_pieces
 from linkwatch.functions.entities import decode_entities
 from linkwatch.functions.text import collapse_ws, let, nonempty, strip_ws
 
@@ -26,7 +26,7 @@ _HIDDEN = (
     r"|<noscript\b[^>]*>.*?(?:</noscript\s*>|\z)"
 )
 _TITLE = r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\z)"
-_META = r"(?is)<meta\b[^>]*>"
+_META = rf"(?is)<meta\b{ATTRS}>"
 
 
 def visible_html(html: Column) -> Column:

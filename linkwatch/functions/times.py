@@ -15,9 +15,13 @@ def epoch_instant(t: Column) -> Column:
 
 
 def paris_minute(t: Column) -> Column:
-    """'yyyy-MM-dd HH:mm' in Europe/Paris civil time (zone rules give DST)."""
-    local = F.convert_timezone(None, F.lit(PARIS), epoch_instant(t))
-    return F.date_format(local, "yyyy-MM-dd HH:mm")
+    """'yyyy-MM-dd HH:mm' in Europe/Paris civil time (zone rules give DST).
+
+    Computed from UTC without a zoned timestamp, which would be read in the session's zone.
+    """
+    seconds = F.when(t >= F.lit(MS_THRESHOLD), F.floor(t / 1000)).otherwise(t).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.substring(F.convert_timezone(F.lit("UTC"), F.lit(PARIS), utc).cast("string"), 1, 16)
 
 
 def epoch_seconds(ms: Column) -> Column:

@@ -22,15 +22,29 @@ ANSWER_SCHEMA = "id long, raw string, answered_at timestamp"
 Ask = Callable[[str, str], str]
 
 
-def capture_answers(prompts: DataFrame, make_client: Callable[[], Ask]) -> DataFrame:
-    """``(id, system, user)`` prompts -> ``(id, raw, answered_at)`` answers."""
+# Tasks that ask the model at the same time.
+CONCURRENCY = 32
+
+
+def capture_answers(prompts: DataFrame, make_client: Callable[[], Ask], concurrency: int = CONCURRENCY) -> DataFrame:
+    """``(id, system, user)`` prompts -> ``(id, raw, answered_at)`` answers.
+
+    The prompts are dealt to ``concurrency`` tasks. A call that fails stores its
+    error as that row's answer, which is then unusable; the others go on.
+    """
+
+    def answer(ask: Ask, system: str, user: str) -> str:
+        try:
+            return ask(system, user)
+        except Exception as error:
+            return f"call failed: {type(error).__name__}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ask = make_client()
         for pdf in batches:
-            raws = [ask(s, u) for s, u in zip(pdf["system"], pdf["user"])]
+            raws = [answer(ask, s, u) for s, u in zip(pdf["system"], pdf["user"])]
             yield pd.DataFrame(
                 {"id": pdf["id"].astype("int64"), "raw": raws, "answered_at": pd.Timestamp.now(tz="UTC")}
             )
 
-    return prompts.select("id", "system", "user").mapInPandas(run, ANSWER_SCHEMA)
+    return prompts.select("id", "system", "user").repartition(concurrency, "id").mapInPandas(run, ANSWER_SCHEMA)

@@ -1,12 +1,8 @@
 """The closed category taxonomy and the lookups built on it.
 
-The taxonomy is a closed list of a few dozen rows. Row-level lookups (id to
-name, name to id, id to display label) turn it into one map value with a
-scalar subquery: Spark computes the map once and every task looks items up in
-it, so decoding a row's list needs no shuffle of the watch table and keeps the
-list's order for free. The map is used only after a check that the taxonomy
-has at most ``LOOKUP_MAX_ROWS`` rows; a larger one goes through equi-joins on
-the id or the label and a regrouping by row id instead.
+Lookups (id to name, name to id, id to display label) are equi-joins on the id or
+the label and a regrouping by row id; Spark broadcasts the taxonomy when its size
+allows.
 
 Two "unknown category" rules exist and are kept apart: decoding ids for the
 model drops unknown items (``category_names``), while display labels keep them
@@ -15,49 +11,11 @@ as text (``category_labels``).
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwatch.functions.text import clean_text, parse_integer
 
-# Largest taxonomy, in rows, that row lookups read from one in-memory map.
-LOOKUP_MAX_ROWS = 10_000
-
-
-# The answer of the size check per taxonomy DataFrame, with the bound it used:
-# one job builds several lookups from the same DataFrame and counts it once.
-_CHECKED: "weakref.WeakKeyDictionary[DataFrame, tuple[int, bool]]" = weakref.WeakKeyDictionary()
-
-
-def small_enough_for_map(tax: DataFrame) -> bool:
-    """True when the taxonomy has at most ``LOOKUP_MAX_ROWS`` rows (reads at most one more)."""
-    known = _CHECKED.get(tax)
-    if known is None or known[0] != LOOKUP_MAX_ROWS:
-        known = (LOOKUP_MAX_ROWS, tax.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS)
-        _CHECKED[tax] = known
-    return known[1]
-
-
-def lookup_map(pairs: DataFrame, key: str, value: str) -> F.Column:
-    """The ``(key, value)`` rows of a small table as one map value, computed once
-    by a scalar subquery. Null keys are left out; keys are unique in a taxonomy
-    that keeps its promise, and should one repeat the smallest value stands
-    rather than the map failing."""
-    one = pairs.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias(value))
-    entries = F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
-    return one.agg(F.map_from_entries(entries).alias("m")).scalar()
-
-
-def _map_each(rows: DataFrame, items: str, table: F.Column, key) -> DataFrame:
-    """Adds ``_found``: for each element of array ``items``, the value ``table``
-    holds for ``key(element)`` (null when absent). The map rides along as a
-    column so that the subquery stays outside the lambda."""
-    return rows.withColumn("_map", table).withColumn(
-        "_found", F.transform(items, lambda x: F.try_element_at(F.col("_map"), key(x)))
-    ).drop("_map")
-
 
 def taxonomy_maps(tax: DataFrame) -> DataFrame:
     """id -> cleaned name; ``is_primary`` marks the smallest id of each name."""
@@ -89,10 +47,6 @@ def category_names(watch: DataFrame, tax: DataFrame, ids: DataFrame | None = Non
     """Each row's reference list decoded to names; unknown or non-integer items
     dropped, order and repeats kept. Rows without items get []."""
     rows = watch.select("id", _items_after_marker(F.col("Categorie")).alias("items"))
-    if small_enough_for_map(tax):
-        names = lookup_map(taxonomy_maps(tax), "id", "name")
-        found = _map_each(rows, "items", names, parse_integer)
-        return found.select("id", F.filter("_found", lambda n: n.isNotNull()).alias("names"))
     items = rows.select("id", F.posexplode("items").alias("p", "item")).select(
         "id", "p", parse_integer(F.col("item")).alias("ref")
     )
@@ -123,12 +77,6 @@ def with_category_ids(parsed: DataFrame, tax: DataFrame) -> DataFrame:
     Adding the column to the parsed rows, instead of joining a second result
     back on id, parses each answer once.
     """
-    if small_enough_for_map(tax):
-        table = lookup_map(name_to_id(tax), "name", "ref_id")
-        names = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
-        found = _map_each(parsed, names, table, lambda n: n)
-        kept = F.filter("_found", lambda i: i.isNotNull())
-        return found.withColumn("ids", F.when(~F.col("error") & (F.size(kept) > 0), kept)).drop("_found")
     ok = parsed.where(~F.col("error"))
     items = ok.select("id", F.posexplode("categories").alias("p", "name"))
     mapped = items.join(name_to_id(tax), "name").groupBy("id").agg(
@@ -150,13 +98,6 @@ def _sorted_ignoring_case(labels: F.Column) -> F.Column:
 def category_labels(rows: DataFrame, tax: DataFrame) -> DataFrame:
     """Display labels of each row: ids as the taxonomy's label as stored, other
     items as their own text, 'L' and nulls dropped, sorted by lower case."""
-    if small_enough_for_map(tax):
-        table = lookup_map(tax.select(F.col("id").cast("string").alias("k"), F.col("Categories").alias("v")), "k", "v")
-        listed = rows.select("id", F.filter(F.coalesce(F.col("Categorie"), F.array().cast("array<string>")),
-                                            lambda x: x.isNotNull() & (x != F.lit("L"))).alias("items"))
-        found = _map_each(listed, "items", table, lambda x: x)
-        shown = F.zip_with("items", "_found", lambda item, label: F.coalesce(label, item))
-        return found.select("id", _sorted_ignoring_case(shown).alias("labels"))
     items = rows.select("id", F.explode(F.coalesce(F.col("Categorie"), F.array().cast("array<string>"))).alias("item"))
     items = items.where(F.col("item").isNotNull() & (F.col("item") != F.lit("L")))
     labels = tax.where(F.col("id").isNotNull()).select(F.col("id").cast("string").alias("item"), F.col("Categories").alias("label"))

@@ -9,11 +9,14 @@ RE2 regexes with the 'g' option, 1-based lists and ``lambda`` syntax.
 
 from __future__ import annotations
 
-from linkwatch.functions.entities import NAMED_ENTITIES
-from linkwatch.functions.links import INTERNAL_PREFIXES, PERMALINK_PREFIX, TAG
+from linkwatch.functions.links import INTERNAL_PREFIXES, PERMALINK_PREFIX
 from linkwatch.functions.text import RE2_WS_CLASS as WS
 from linkwatch.functions.text import clean_text_sql
 
+#: Stated here anew, so that the SQL does not repeat a fault of the column expressions.
+NAMED_ENTITIES = [("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "'"), ("nbsp", "\u00a0"), ("copy", "©"), ("middot", "·")]
+TAG = r"<[a-zA-Z/!?][^>]*>"
+
 INTERNAL_A, INTERNAL_B = INTERNAL_PREFIXES
 
 

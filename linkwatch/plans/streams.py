@@ -39,25 +39,26 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _source(spark: SparkSession, base: str, table: str, files_per_batch: int) -> DataFrame:
-    return J.read_stream(spark, base, table, files_per_batch, pattern=f"{table}.parquet")
+def _source(spark: SparkSession, base: str, table: str, files_per_batch: int | None) -> DataFrame:
+    # The pattern reads a single file as well as a folder of part files.
+    return J.read_stream(spark, f"{base}/{table}.parquet*", table, files_per_batch)
 
 
-def stream_link_share_counts(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_link_share_counts(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-link share counts kept up to date as export lines stream in."""
     root = root or work_path(spark, "stream-link-counts")
     _run(J.link_share_counts_stream(_source(spark, base, "chat_messages", files_per_batch), f"{root}/out", f"{root}/checkpoint"))
     return read_current(spark, f"{root}/out", ["link"], LINK_COUNTS)
 
 
-def stream_room_daily_links(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_room_daily_links(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per-room daily counts kept up to date as export lines stream in, late lines included."""
     root = root or work_path(spark, "stream-room-daily")
     _run(J.room_daily_links_stream(_source(spark, base, "chat_messages", files_per_batch), f"{root}/out", f"{root}/checkpoint"))
     return read_current(spark, f"{root}/out", ["room_id", "day"], ROOM_DAILY)
 
 
-def stream_new_links(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_new_links(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """New links appended once each as export lines stream in; lines without
     content or room go to the quarantine table by a second query on the same
     source."""
@@ -70,7 +71,7 @@ def stream_new_links(spark: SparkSession, base: str, root: str | None = None, fi
     return read_current(spark, f"{root}/out", ["Lien_article"], NEW_LINKS)
 
 
-def stream_page_snapshots(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_page_snapshots(spark: SparkSession, base: str, root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """The latest snapshot per url as fetch results stream in."""
     root = root or work_path(spark, "stream-pages")
     _run(J.page_snapshots_stream(_source(spark, base, "page_snapshots", files_per_batch), f"{root}/out", f"{root}/checkpoint"))

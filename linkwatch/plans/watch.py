@@ -207,7 +207,7 @@ def working_pages(spark: SparkSession, base: str) -> DataFrame:
 
 def page_text(spark: SparkSession, base: str) -> DataFrame:
     """Plain text of each working page as given to the model: title, description, body text."""
-    return P.page_texts(read_table(spark, base, "page_snapshots", spread_rows=True))
+    return P.page_texts(read_table(spark, base, "page_snapshots"))
 
 
 def domain_reachability(spark: SparkSession, base: str) -> DataFrame:

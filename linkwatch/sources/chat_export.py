@@ -21,11 +21,14 @@ def _file_name() -> F.Column:
 
 
 def read_chat_export(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read chat export JSON files into the flat ``chat_messages`` shape."""
+    """Read chat export JSON files into the flat ``chat_messages`` shape.
+
+    A file that is not complete JSON stops the read with an error.
+    """
     raw = (
         spark.read.schema(schemas.EXPORT_FILE)
         .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .json(paths)
     )
     exploded = raw.select(

@@ -16,26 +16,9 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer tasks than cores.
-
-    A table stored as a few large row groups scans in a few tasks, and every
-    per-row regex would then run there. A large table scans in many more tasks
-    than there are cores and is returned unchanged (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read table ``name`` under folder ``base`` with its declared schema.
-
-    ``spread_rows`` is for plans that run regexes over every row (see ``spread``).
-    """
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read table ``name`` under folder ``base`` with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
 def read_tables(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
@@ -46,7 +29,7 @@ def try_read_table(spark: SparkSession, base: str, name: str) -> DataFrame | Non
     """Read a table, or return None when it cannot be read (absent or unreadable)."""
     try:
         df = read_table(spark, base, name)
-        df.schema  # resolves the path now, so a missing table fails here
+        df.head(1)  # reads now, so that a missing or damaged table fails here
         return df
     except Exception:
         return None

@@ -16,12 +16,14 @@ from linkwatch.sinks.keyed_log import batch_writer
 LATENESS = "30 days"
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1,
-                pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``pattern`` filters names)."""
-    r = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` at ``folder`` (a pattern may name files and folders).
+
+    ``files_per_batch`` limits the files of one batch; without it a batch takes all that have arrived.
+    """
+    r = spark.readStream.schema(schemas.TABLES[table])
+    if files_per_batch:
+        r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.parquet(folder)
 
 

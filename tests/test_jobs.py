@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwatch.operators import messages as M
-from linkwatch.operators import taxonomy as T
 from linkwatch.plans import chat, complete, extract, newsletter, taxonomy, watch
 from linkwatch.sources.tables import read_table
 from tests import reference as R
@@ -76,12 +75,8 @@ def test_top_domains_and_senders(spark, folder):
     assert_same(rows_of(chat.sender_link_counts(spark, base)), as_counter(exp))
 
 
-@pytest.mark.parametrize("lookup", ["map", "join"])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_category_decoding(spark, folder, lookup, monkeypatch):
-    # "join" makes every taxonomy count as too large for the in-memory map.
-    if lookup == "join":
-        monkeypatch.setattr(T, "LOOKUP_MAX_ROWS", -1)
+def test_category_decoding(spark, folder):
     base = table_dir(folder)
     tax = R.load(base, "taxonomy")
     id_to_name, name_to_id = R.taxonomy_lookups(tax)
@@ -204,7 +199,7 @@ def test_complete_then_rerun_changes_nothing(spark, small, tmp_path):
     out = complete.complete_watch_rows(spark, small, STAMP, root=str(tmp_path / "a"))
     assert out.where(F.col("Traitement").isNull() | (F.trim("Traitement") == "")).count() == 0
     full = rows_of(out)
-    assert_same(rows_of(complete.apply_updates(spark, small, root=str(tmp_path / "b"))), full)
+    assert_same(rows_of(complete.apply_updates(spark, small, root=str(tmp_path / "b"), stamp=STAMP)), full)
 
 
 @pytest.mark.parametrize("limit", [1, 7, 1000])
