@@ -68,27 +68,28 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.logits(np.concatenate(kept), starts)[0], -30, 30)))
 
 
-def fit(found: list[np.ndarray], labels: np.ndarray, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit on term lists and 0/1 labels by AdaGrad in small batches; terms of a single text are left out.
+def fit(values: np.ndarray, sizes: np.ndarray, labels: np.ndarray, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
+    """Fit by AdaGrad in small batches on the terms of all texts, one after another, how many each has, and 0/1 labels.
+
+    Terms of a single text are left out.
 
     Without rows of both labels the score is the smoothed share of label 1 everywhere.
     """
     share = (labels.sum() + 1) / (len(labels) + 2)
-    everything = np.concatenate(found) if found else np.zeros(0, np.uint64)
-    known, counts = np.unique(everything, return_counts=True)
-    known = known[counts > 1]
+    known, counts = np.unique(values, return_counts=True)
+    known, counts = known[counts > 1], counts[counts > 1]
     rng = np.random.default_rng(11)
     model = FactorizationMachine(known, float(np.log(share / (1 - share))), np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS)))
     if not 0 < labels.sum() < len(labels):
         model.vectors[:] = 0
         return model
     numbers = []
-    for one in found:
+    for one in np.split(values, np.cumsum(sizes)[:-1]):
         at = np.minimum(np.searchsorted(known, one), max(0, len(known) - 1))
-        numbers.append(at[known[at] == one] if len(known) else at[:0])
+        numbers.append((at[known[at] == one] if len(known) else at[:0]).astype(np.int32))
     # Start from each term's own log-odds, held back by PRIOR texts of the usual mixture and less a MARGIN of chance.
     of_label = np.bincount(np.concatenate(numbers), np.repeat(labels, list(map(len, numbers))), len(known))
-    of_others = counts[counts > 1] - of_label
+    of_others = counts - of_label
     odds = np.log((of_label + PRIOR * share) / (of_others + PRIOR * (1 - share)) * (1 - share) / share)
     model.weights = START * np.sign(odds) * np.maximum(0, np.abs(odds) - MARGIN)
     seen, seen_vectors, seen_bias = np.full(len(known), 1e-3), np.full((len(known), FACTORS), 1e-3), 1e-3
@@ -124,8 +125,13 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxi
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([f.tobytes() for f in found], pa.binary())], names=["label", "terms"])
 
     sample = rows.select("label", text).mapInArrow(describe, "label int, terms binary").toArrow()
-    found = [np.frombuffer(b, np.uint64) for b in sample["terms"].to_pylist()]
-    return fit(found, sample["label"].to_numpy().astype(float))
+    # The column's own memory serves as one long array: no copy per text.
+    lists = sample["terms"].combine_chunks().cast(pa.large_binary())
+    ends = np.frombuffer(lists.buffers()[1], np.int64)[lists.offset : lists.offset + len(lists) + 1] // 8 if len(lists) else np.zeros(1, np.int64)
+    values = np.frombuffer(lists.buffers()[2] or b"", np.uint64)[ends[0] : ends[-1]] if len(lists) else np.zeros(0, np.uint64)
+    labels = sample["label"].to_numpy().astype(float)
+    del sample
+    return fit(values, np.diff(ends), labels)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, text: str = "text", to: str = "score") -> DataFrame:
