@@ -83,6 +83,15 @@ def report_message(added: F.Column, first: F.Column, last: F.Column, table: str)
     )
 
 
+def quarantine_new_lines(chat: DataFrame, root: str) -> None:
+    """Add the unusable lines of ``chat`` to the quarantine table at ``root``, each input line once however often it is read."""
+    rejected = M.validate_chat_export(chat)
+    store = TableStore(chat.sparkSession, root, rejected.schema)
+    stored = store.read().select(F.col("export_file").alias("stored_file"), F.col("pos").alias("stored_pos"))
+    same = F.col("export_file").eqNullSafe(F.col("stored_file")) & F.col("pos").eqNullSafe(F.col("stored_pos"))
+    store.append(rejected.join(stored, same, "left_anti"))
+
+
 def append_new_links(chat: DataFrame, store: TableStore, table: str = DEFAULT_TABLE,
                      quarantine_root: str | None = None) -> DataFrame:
     """Append the new links of ``chat`` to the watch table in ``store``; report.
@@ -93,7 +102,7 @@ def append_new_links(chat: DataFrame, store: TableStore, table: str = DEFAULT_TA
     """
     spark = chat.sparkSession
     if quarantine_root is not None:
-        M.validate_chat_export(chat).write.mode("append").parquet(quarantine_root)
+        quarantine_new_lines(chat, quarantine_root)
     watch = store.read()
     start = watch.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     fresh = E.new_links(chat, watch)

@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql.types import StructType
+
 from linkwatch import schemas
+from linkwatch.plans.extract import quarantine_new_lines
 from linkwatch.sinks.keyed_log import batch_writer, read_current
 from linkwatch.sinks.store import TableStore, committed_attempt, write_once
 
@@ -48,3 +51,16 @@ def test_a_batch_run_twice_counts_once(spark, tmp_path):
     _half_written(os.path.join(root, "batch=2", "attempt=tdead"))
     got = sorted(tuple(r) for r in read_current(spark, root, ["k"], ["k", "n"]).collect())
     assert got == [("x", 2), ("y", 1)]
+
+
+def test_rejected_lines_are_kept_once_over_two_runs(spark, tmp_path):
+    # Chat lines made up for the test: two without a room, one of them without a file name.
+    chat = spark.createDataFrame(
+        [("a", 1, "e1", None, None), (None, 2, "e2", None, None)],
+        StructType([schemas.CHAT_MESSAGES[n] for n in ("export_file", "pos", "event_id", "room_id", "content")]),
+    )
+    root = str(tmp_path / "quarantine")
+    quarantine_new_lines(chat, root)
+    quarantine_new_lines(chat, root)
+    kept = spark.read.parquet(root).select("export_file", "pos").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [("a", 1), (None, 2)]
