@@ -1,10 +1,11 @@
 """Find passages that repeat across documents, with compact windows.
 
-Under one hash function, all stretches of a text that contain a given shingle and
-nothing smaller share it as their minimum; they form one compact window around it.
-The windows of all stretches of at least PASSAGE words follow from the Cartesian
-tree of the text's hashes, and are few. Documents whose windows meet in the same
-minimum under enough hash functions at the same place are then compared word by word.
+Under one hash function, the smallest shingle of a stretch of PASSAGE words stays the
+same while the stretch moves on, until that shingle leaves or a smaller one enters.
+All consecutive stretches with the same smallest shingles under ROWS hash functions form
+one compact window, and the windows of a text are few. Texts whose windows meet in the
+same shingles are then compared word by word: first all with one of them, and windows
+that this leaves without a repeat with all others, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -17,17 +18,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwatch.llm.tables import key_filter, maybe_in, stored
-from linkwatch.llm.words import BY_SPACE, MULTIPLIER, blocks, mix, word_hashes
+from linkwatch.llm.words import BY_SPACE, MULTIPLIER, POWERS, blocks, mix, word_hashes
 
 SHINGLE, PASSAGE = 5, 50
 #: Shingles of a passage.
 LEAST = PASSAGE - SHINGLE + 1
-#: Hash functions, and how many must agree on a place.
-HASHES, AGREE = 4, 3
+#: Kinds of windows, and hash functions that must agree in each. Passages 80 % similar meet in some kind in 98 of 100 cases, equal ones always.
+BANDS, ROWS = 4, 2
 #: Share of a passage's shingles that the other document holds when two passages of one length are 80 % similar.
 HELD = 0.8 * 2 / 1.8
 #: Tasks over which the members of one centre are spread.
 PARTS = 64
+#: Windows of one side of a tile.
+TILE = 1000
+SPANS = "array<struct<start: int, end: int>>"
+
+
+def rolling(words: np.ndarray) -> np.ndarray:
+    """The hash of the 5-word shingle that begins at each word, as far as there are five."""
+    rolled = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
+    for k in range(SHINGLE):
+        rolled = rolled * MULTIPLIER + words[k : k + len(rolled)]
+    return mix(rolled)
 
 
 def shingle_rows(texts: list[str | None]) -> list[np.ndarray]:
@@ -35,63 +47,46 @@ def shingle_rows(texts: list[str | None]) -> list[np.ndarray]:
     found = []
     for part in blocks(texts):
         words, bounds = word_hashes(texts[part], BY_SPACE)
-        rolled = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
-        for k in range(SHINGLE):
-            rolled = rolled * MULTIPLIER + words[k : k + len(rolled)]
-        rolled = mix(rolled)
+        rolled = rolling(words)
         found += [rolled[a : max(a, b - SHINGLE + 1)] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
     return found
 
 
-def centres(ranks: np.ndarray) -> np.ndarray:
-    """Places, in order, that hold the minimum of some LEAST consecutive ``ranks`` (a permutation)."""
-    n = len(ranks) - LEAST + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    padded = np.append(ranks, np.full(-len(ranks) % LEAST, len(ranks))).reshape(-1, LEAST)
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The minimum of each LEAST consecutive ``values``, of which there are at least as many."""
+    n = len(values) - LEAST + 1
+    padded = np.append(values, np.full(-len(values) % LEAST, np.iinfo(values.dtype).max, values.dtype)).reshape(-1, LEAST)
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:n], ahead[LEAST - 1 : LEAST - 1 + n])
-    chosen = np.zeros(len(ranks), bool)
-    chosen[least] = True
-    return np.flatnonzero(chosen[ranks])
-
-
-def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
-    """Windows (left, centre, right) of the Cartesian tree of ``values`` that are at least LEAST long.
-
-    The nearest smaller value beside such a centre is such a centre itself, so the
-    tree is built over centres only. Of equal values the leftmost is the smallest.
-    """
-    ranks = np.empty(len(values), np.int64)
-    ranks[np.argsort(values, kind="stable")] = np.arange(len(values))
-    places = centres(ranks).tolist()
-    stack: list[int] = []
-    left: dict[int, int] = {}
-    right = dict.fromkeys(places, len(values) - 1)
-    for at in places:
-        while stack and ranks[stack[-1]] > ranks[at]:
-            right[stack.pop()] = at - 1
-        left[at] = stack[-1] + 1 if stack else 0
-        stack.append(at)
-    return [(left[at], at, right[at]) for at in places]
+    return np.minimum(behind[:n], ahead[LEAST - 1 : LEAST - 1 + n])
+
+
+def compact_windows(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each kind the windows of all texts: index of the text, key, and the words where its first and last passage begin."""
+    words, bounds = word_hashes(texts, BY_SPACE)
+    if len(words) < PASSAGE:
+        return
+    rolled = rolling(words)
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(words) - PASSAGE + 1]
+    at = np.flatnonzero(np.arange(PASSAGE, len(words) + 1) <= bounds[owner + 1])
+    owner = owner[at]
+    for band in range(BANDS if len(at) else 0):
+        key = np.full(len(at), band + 1, np.uint64)
+        for k in range(ROWS):
+            seed = mix(np.array([band * ROWS + k], np.uint64))
+            key = mix(key ^ smallest(mix(rolled ^ seed))[at])
+        new = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))
+        ends = np.append(new[1:], len(at)) - 1
+        yield owner[new], key[new].view(np.int64), at[new] - bounds[owner[new]], at[ends] - bounds[owner[new]]
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes = batch.column(0).to_pylist()
-        for start in range(0, len(nodes), 500):
-            rows = []
-            for node, shingles in zip(nodes[start : start + 500], shingle_rows(batch.column(1).slice(start, 500).to_pylist())):
-                for k in range(HASHES if len(shingles) >= LEAST else 0):
-                    values = mix(shingles ^ mix(np.array([k], np.uint64)))
-                    own = values.view(np.int64)
-                    rows += [(node, int(own[c]), k, a, b) for a, c, b in compact_windows(values)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["node", "value", "hash", "left", "right"]).cast(WINDOWS)
-
-
-WINDOWS = pa.schema([("node", pa.int64()), ("value", pa.int64()), ("hash", pa.int32()), ("left", pa.int32()), ("right", pa.int32())])
+        nodes, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+        for part in blocks(texts):
+            for owner, key, first, last in compact_windows(texts[part]):
+                columns = [pa.array(nodes[part][owner]), pa.array(key), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["node", "key", "first", "last"])
 
 
 def shared_spans(own: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -107,6 +102,11 @@ def shared_spans(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.cumsum(cover) > 0, prepend=False)).reshape(-1, 2)
 
 
+def _found(rows: list[tuple]) -> pa.Table:
+    made = [{"node": n, "centre": c, "links": k, "spans": [{"start": a, "end": b} for a, b in s]} for n, c, k, s in rows]
+    return pa.Table.from_pylist(made, schema=pa.schema([("node", pa.int64()), ("centre", pa.int64()), ("links", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+
+
 def _compare(rows: pa.Table) -> pa.Table:
     """Compare one centre (``side`` 0) with some of its members: each side's spans, the centre's taken together."""
     nodes, sides, shingles = rows["node"].to_pylist(), rows["side"].to_pylist(), shingle_rows(rows["text"].to_pylist())
@@ -124,8 +124,65 @@ def _compare(rows: pa.Table) -> pa.Table:
     if links:
         spans = np.flatnonzero(np.diff(np.cumsum(cover) > 0, prepend=False)).reshape(-1, 2)
         found.append((nodes[centre], nodes[centre], links, spans.tolist()))
-    rows = [{"node": n, "centre": c, "links": k, "spans": [{"start": a, "end": b} for a, b in s]} for n, c, k, s in found]
-    return pa.Table.from_pylist(rows, schema=pa.schema([("node", pa.int64()), ("centre", pa.int64()), ("links", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))]))
+    return _found(found)
+
+
+def fingerprint(shingles: np.ndarray) -> int:
+    """64-bit name of a sequence of shingles."""
+    return int(mix(np.array([np.add.reduce(mix(shingles) * POWERS[: len(shingles)])]))[0].view(np.int64))
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each listed window of a text with ``members``, and a hash of each passage in any of them (0 members)."""
+    for batch in batches:
+        nodes, windows = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+        for start in range(0, len(nodes), 100):
+            rows = []
+            for node, shingles, own in zip(nodes[start:], shingle_rows(batch.column(1).slice(start, 100).to_pylist()), windows[start:]):
+                rows += [(w["key"], node, w["first"], w["open"], w["members"], shingles[w["first"] : w["last"] + LEAST].tobytes()) for w in own if w["members"]]
+                for at in {i for w in own for i in range(w["first"], w["last"] + 1)}:
+                    rows.append((fingerprint(shingles[at : at + LEAST]), node, at, True, 0, b""))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), CUT.types)], schema=CUT)
+
+
+CUT = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("first", pa.int32()), ("open", pa.bool_()), ("members", pa.int64()), ("shingles", pa.binary())])
+
+
+def in_common(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of ``sets`` shares with each of ``others``."""
+    sizes = [len(s) for s in (*sets, *others)]
+    values, at = np.unique(np.concatenate([*sets, *others]), return_inverse=True)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    counts = np.zeros((len(sets), len(others)), np.float32)
+    for low in range(0, len(values), 4096):
+        a, b = np.searchsorted(at, [low, low + 4096])
+        held = np.zeros((len(sizes), min(4096, len(values) - low)), np.float32)
+        held[owner[a:b], at[a:b] - low] = 1
+        counts += held[: len(sets)] @ held[len(sets) :].T
+    return counts
+
+
+def _tile(rows: pa.Table) -> pa.Table:
+    """Compare the windows of two chunks of one key, leaving out pairs that both have their repeat already."""
+    nodes, sides, first, unmet = (rows[c].to_numpy() for c in ("node", "side", "first", "open"))
+    own = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
+    sets = [np.unique(s) for s in own]
+    left, right = np.flatnonzero(sides == sides.min()), np.flatnonzero(sides == sides.max())
+    near = in_common([sets[i] for i in left], [sets[j] for j in right]) >= HELD * LEAST
+    unmet, found = unmet.copy(), []
+    for i, close in zip(left.tolist(), near):
+        others = right[close & (nodes[right] != nodes[i])]
+        for j in (others[others > i] if sides[i] == sides.max() else others).tolist():
+            if unmet[i] or unmet[j]:
+                for a, b in ((i, j), (j, i)):
+                    spans = shared_spans(own[a], sets[b]) + first[a]
+                    if len(spans):
+                        found.append((int(nodes[a]), int(nodes[b]), 1, spans.tolist()))
+                        unmet[a] = False
+    return _found(found)
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -139,29 +196,52 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     with, null without any. Null texts and texts below 50 words have no passages.
     """
     read = docs.select(F.col(key).alias("own_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    windows = stored(read.select("node", "text").mapInArrow(_windows, "node long, value long, hash int, left int, right int"), "windows")
+    windows = stored(read.select("node", "text").mapInArrow(_windows, "node long, key long, first int, last int"), "windows")
     names = stored(read.groupBy("node").agg(F.min("own_id").alias("least_id"), F.count("*").alias("copies")), "texts")
 
-    # Most minima stand in one text only: those are gone before the join.
-    met = windows.groupBy("hash", "value").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre != last").drop("last")
-    met = stored(met, "minima")
-    likely = maybe_in(windows, F.struct("hash", "value"), key_filter(met, F.struct("hash", "value"))).where("maybe_in").drop("maybe_in")
-    placed = likely.distinct().join(met, ["hash", "value"]).where("node != centre")
-    place = F.explode(F.sequence(F.expr(f"left div {PASSAGE}"), F.expr(f"least(right, left + 4 * {PASSAGE}) div {PASSAGE}"))).alias("place")
-    agreed = placed.select("centre", "node", "hash", place).groupBy("centre", "node", "place").agg(F.expr("bit_or(shiftleft(1, hash))").alias("hashes"))
-    pairs = stored(agreed.where(F.bit_count("hashes") >= AGREE).select("centre", "node").distinct(), "pairs")
+    # Most windows stand in one text only: those are gone before the join.
+    met = windows.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("high")).where("centre != high").drop("high")
+    met = stored(met, "keys")
+    likely = maybe_in(windows, F.col("key"), key_filter(met, F.col("key"))).where("maybe_in").drop("maybe_in")
+    members = stored(likely.distinct().join(met, "key").where("node != centre"), "members")
+    pairs = stored(members.select("centre", "node").distinct(), "pairs")
 
     wanted = pairs.select("node").unionAll(pairs.select("centre")).distinct()
     near = maybe_in(read.select("node", "text"), F.col("node"), key_filter(wanted, F.col("node"))).where("maybe_in").drop("maybe_in")
     texts = stored(near.join(wanted, "node").groupBy("node").agg(F.first("text").alias("text")), "candidates")
-    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
-    middle = pairs.select("centre", "part").distinct().select("centre", "part", F.col("centre").alias("node"), F.lit(0).alias("side"))
-    groups = pairs.select("centre", "part", "node", F.lit(1).alias("side")).unionAll(middle).join(texts, "node")
-    form = "node long, centre long, links long, spans array<struct<start: int, end: int>>"
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
+    middle = dealt.select("centre", "part").distinct().select("centre", "part", F.col("centre").alias("node"), F.lit(0).alias("side"))
+    groups = dealt.select("centre", "part", "node", F.lit(1).alias("side")).unionAll(middle).join(texts, "node")
+    form = f"node long, centre long, links long, spans {SPANS}"
     found = stored(groups.groupBy("centre", "part").applyInArrow(_compare, form), "passages")
 
+    # A text may share a passage, or more words of it, with another member of its window but not with the centre.
+    spans = found.groupBy("node").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    some = F.expr(f"exists(spans, s -> greatest(s.start, first) <= least(s.end - {PASSAGE}, last))")
+    whole = F.expr(f"exists(spans, s -> s.start <= first and s.end - {PASSAGE} >= last)")
+    state = members.join(spans, "node", "left").withColumns({"open": ~F.coalesce(some, F.lit(False)), "whole": F.coalesce(whole, F.lit(False))})
+    state = stored(state.drop("spans", "centre"), "states")
+    unmet = state.groupBy("key").agg(F.min("whole").alias("done"), F.min("node").alias("low"), F.max("node").alias("high"), F.expr("if(max(open), count(*), 0)").alias("members"))
+    unmet = stored(unmet.where("not done and low != high").select("key", "members"), "unmet-keys")
+    state = state.join(unmet, "key")
+    cut = state.groupBy("node").agg(F.collect_list(F.struct("key", "first", "last", "open", "members")).alias("windows")).join(texts, "node")
+    cut = stored(cut.select("node", "text", "windows").mapInArrow(_cut, "key long, node long, first int, open boolean, members long, shingles binary"), "unmet")
+
+    equal = cut.where("members = 0").select("key", "node", "first")
+    twice = stored(equal.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high"), "equal")
+    equal = equal.join(twice, "key").select("node", F.expr("if(node = low, high, low)").alias("centre"), F.lit(1).cast("long").alias("links"),
+                                            F.array(F.struct(F.col("first").alias("start"), (F.col("first") + PASSAGE).alias("end"))).alias("spans"))
+    cut = cut.where("members > 0")
+    chunks = F.ceil(F.col("members") / TILE).cast("int")
+    tiles = cut.withColumn("side", F.pmod(F.xxhash64("node"), chunks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    tiles = tiles.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+    rest = tiles.groupBy("key", "low", "high").applyInArrow(_tile, form)
+    rest = rest.unionAll(equal).groupBy("node", "centre").agg(F.first("links").alias("links"), F.flatten(F.collect_list("spans")).alias("spans"))
+    both = pairs.select("node", "centre").unionAll(pairs.select("centre", "node"))
+    found = found.unionAll(rest.join(both, ["node", "centre"], "left_anti"))
+
     first = found.join(names.select(F.col("node").alias("centre"), "least_id"), "centre")
     merged = first.groupBy("node").agg(F.sum("links").alias("links"), F.min("least_id").alias("first_id"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
     rows = read.select("own_id", "node").join(names.select("node", "copies"), "node").join(merged, "node", "left")
-    none = F.array().cast("array<struct<start: int, end: int>>")
+    none = F.array().cast(SPANS)
     return rows.select(F.col("own_id").alias(key), "copies", F.coalesce("links", F.lit(0)).cast("long").alias("links"), "first_id", F.coalesce("spans", none).alias("spans"))
