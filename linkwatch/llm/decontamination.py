@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkwatch.llm.tables import stored, without
+from linkwatch.llm.tables import numbered, stored, without
 from linkwatch.llm.words import BY_PUNCTUATION, blocks, word_hashes
 
 WINDOW = 10
@@ -224,8 +224,6 @@ def covered(spans: str) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``items``; columns stay as they are.
-
-    Rows that share a ``doc_id`` (null included) are judged together: all go if one is contaminated.
-    """
-    return without(docs, "doc_id", search(build_index(docs), items, slop=0).where(F.size("items") > 0).select("key"))
+    """The rows of ``docs`` that hold no passage of ``items``, each judged by its own text; columns stay as they are."""
+    rows = numbered(docs, "doc_id")
+    return without(rows, "own_row", search(build_index(rows, "own_row"), items, slop=0).where(F.size("items") > 0).select("key")).drop("own_row")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwatch.llm.tables import key_filter, maybe_in, stored, without
+from linkwatch.llm.tables import key_filter, maybe_in, numbered, stored, without
 
 PREFIX = 200
 
@@ -58,9 +58,9 @@ def copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", carry:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose text equals that of a row with a smaller ``doc_id``.
+    """One row of ``docs`` for each text: the one with the smallest ``doc_id``, or the first of those without any.
 
-    Columns stay as they are. Rows without ``doc_id`` go when a row with one has
-    their text; rows that repeat an id are one document and stay or go together.
+    Columns stay as they are. Each row is judged by its own text, also where ids are missing or repeated.
     """
-    return without(docs, "doc_id", copy_groups(docs).where(~F.col("kept")).select("doc_id"))
+    rows = numbered(docs, "doc_id")
+    return without(rows, "own_row", copy_groups(rows, key="own_row").where(~F.col("kept")).select("own_row")).drop("own_row")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkwatch.llm.graph import components
-from linkwatch.llm.tables import key_filter, maybe_in, stored, without
+from linkwatch.llm.tables import key_filter, maybe_in, numbered, stored, without
 from linkwatch.llm.words import BY_SPACE, blocks, mix, shingles, word_hashes
 
 BANDS, ROWS = 32, 8
@@ -169,8 +169,15 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     of their union are linked; ``component_id`` is the smallest key among all
     that links reach. A text of fewer words is one shingle; a text without words,
     null included, is linked with nothing. Rows without key join groups but only
-    name one when no row of it has a key.
+    name one when no row of it has a key. One row of each group is ``kept``.
     """
+    rows = numbered(docs.select(key, F.col(text).alias("own_text")), key)
+    found = row_groups(rows, "own_row", "own_text", words, percent)
+    return found.select(F.col("own_row.id").alias(key), "n_shingles", F.col("component_id.id").alias("component_id"), "kept")
+
+
+def row_groups(docs: DataFrame, key: str, text: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """``near_groups`` for a ``key`` that is never null nor repeated."""
     spark = docs.sparkSession
     signed = stored(signatures(docs, key, text, words), "signatures")
     nodes = stored(signed.where("node is not null").groupBy("node").agg(F.min(key).alias("own_id"), F.first("bands").alias("bands")), "nodes")
@@ -212,4 +219,5 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies (the one with the smallest ``doc_id``); columns stay as they are."""
-    return without(docs, "doc_id", near_groups(docs).where(~F.col("kept")).select("doc_id"))
+    rows = numbered(docs, "doc_id")
+    return without(rows, "own_row", row_groups(rows, "own_row", "text").where(~F.col("kept")).select("own_row")).drop("own_row")

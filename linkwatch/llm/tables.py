@@ -23,6 +23,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, key: str) -> DataFrame:
+    """Write ``df`` once with ``own_row``, a name of each row that is never null nor repeated.
+
+    Names sort by ``key``, rows without it last, and then by the place of the row.
+    """
+    own = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("id"), F.monotonically_increasing_id().alias("number"))
+    return stored(df.withColumn("own_row", own), "rows")
+
+
 def key_filter(keys: DataFrame, key: Column) -> DataFrame:
     """Bitmap of the hashed ``key`` values of ``keys``: at most FILTER_BITS / BLOCK rows of 4 KB."""
     bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
