@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, passages, personal_data, secrets, toxicity
+from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, passages, personal_data, pieces, secrets, toxicity
 from linkwatch.llm.spans import count_of, listed
 
 
@@ -43,6 +43,18 @@ def byte_tokens(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def piece_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """SentencePiece ids of each document and the text they decode to, as digests; the model file lies in TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(table(spark, base, "documents").select("doc_id", "text"), path).drop("text")
+    return pieces.decode(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their 3-word shingles; one document of each is kept."""
     return near_dedup.near_groups(table(spark, base, "documents"), words=3, percent=85)
