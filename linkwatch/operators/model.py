@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-ANSWER_SCHEMA = "id long, raw string, answered_at timestamp"
+ANSWER_SCHEMA = "id long, raw string, answered_at timestamp, failure string"
 
 Ask = Callable[[str, str], str]
 
@@ -27,24 +27,25 @@ CONCURRENCY = 32
 
 
 def capture_answers(prompts: DataFrame, make_client: Callable[[], Ask], concurrency: int = CONCURRENCY) -> DataFrame:
-    """``(id, system, user)`` prompts -> ``(id, raw, answered_at)`` answers.
+    """``(id, system, user)`` prompts -> ``(id, raw, answered_at, failure)``, one row per call.
 
-    The prompts are dealt to ``concurrency`` tasks. A call that fails stores its
-    error as that row's answer, which is then unusable; the others go on.
+    The prompts are dealt to ``concurrency`` tasks. A call that fails has no
+    ``raw`` answer but the reason as its ``failure``; the others go on.
     """
 
-    def answer(ask: Ask, system: str, user: str) -> str:
+    def answer(ask: Ask, system: str, user: str) -> tuple[str | None, str | None]:
         try:
-            return ask(system, user)
+            return ask(system, user), None
         except Exception as error:
-            return f"call failed: {type(error).__name__}"
+            return None, f"model call failed ({type(error).__name__})"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ask = make_client()
         for pdf in batches:
-            raws = [answer(ask, s, u) for s, u in zip(pdf["system"], pdf["user"])]
-            yield pd.DataFrame(
-                {"id": pdf["id"].astype("int64"), "raw": raws, "answered_at": pd.Timestamp.now(tz="UTC")}
-            )
+            calls = [answer(ask, s, u) for s, u in zip(pdf["system"], pdf["user"])]
+            yield pd.DataFrame({
+                "id": pdf["id"].astype("int64"), "raw": [raw for raw, _ in calls], "answered_at": pd.Timestamp.now(tz="UTC"),
+                "failure": [failure for _, failure in calls],
+            })
 
     return prompts.select("id", "system", "user").repartition(concurrency, "id").mapInPandas(run, ANSWER_SCHEMA)

@@ -63,12 +63,17 @@ MODEL_ANSWERS = T.StructType([
     T.StructField("answered_at", T.TimestampType()),
 ])
 
+# One row per model call: its answer, or why it failed.
+MODEL_CALLS = T.StructType([*MODEL_ANSWERS.fields, T.StructField("failure", S)])
+
 COLUMN_META = T.StructType([
     T.StructField("id", S),
     T.StructField("type", S),
     T.StructField("isFormula", T.BooleanType()),
 ])
 
+WATCH_ADDED = T.StructType([T.StructField("id", L), T.StructField("added_at", T.TimestampType())])
+
 # Update set of the complete job: one nullable column per target cell, null means
 # "leave the cell as it is".
 UPDATES = T.StructType([
@@ -96,5 +101,7 @@ TABLES = {
     "taxonomy": TAXONOMY,
     "page_snapshots": PAGE_SNAPSHOTS,
     "model_answers": MODEL_ANSWERS,
+    "page_fetches": PAGE_SNAPSHOTS,
+    "watch_added": WATCH_ADDED,
     "column_meta": COLUMN_META,
 }
