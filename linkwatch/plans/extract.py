@@ -8,6 +8,8 @@ consecutive ids, and the job reports how many rows it added.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from linkwatch.operators.newsletter import section_assignment
 from linkwatch.operators.sequence import with_sequence
 from linkwatch.operators.watch import is_duplicate, kept_rows, todo_rows
 from linkwatch.session import work_path
-from linkwatch.sinks.store import TableStore, seeded_store
+from linkwatch.sinks.store import TableStore, seeded_store, write_once
+from linkwatch.sources.chat_export import read_export_files
 from linkwatch.sources.tables import read_table
 from linkwatch.plans import sql_fragments as Q
 
@@ -139,6 +142,29 @@ def append_report(spark: SparkSession, base: str, table: str = DEFAULT_TABLE, ro
     return append_new_links(read_table(spark, base, "chat_messages"), store, table, f"{root}/quarantine")
 
 
+def load_export_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load the chat export files below ``folder`` into the message table at ``root``; report per file.
+
+    A file is loaded whole or, when it is damaged, not at all, and does not keep
+    the others from loading. Messages that the table already holds (same file and
+    position) are not added again. The report tells for each file its status, its
+    messages, those with HTML, and the first and last send time.
+    """
+    root = root or work_path(spark, "exports")
+    files = read_export_files(spark, folder)
+    files = write_once(files, f"{root}/read-{uuid.uuid4().hex}", files.schema)
+    store = TableStore(spark, f"{root}/chat_messages", schemas.CHAT_MESSAGES)
+    store.append(files.where("pos is not null").join(store.read().select("export_file", "pos"), ["export_file", "pos"], "left_anti"))
+    loaded = F.col("pos").isNotNull()
+    return files.groupBy("export_file").agg(
+        F.when(F.bool_and("readable"), F.lit("loaded")).otherwise(F.lit("unreadable")).alias("status"),
+        F.count_if(loaded).alias("messages"),
+        F.count_if(loaded & (F.col("content.formatted_body") != "")).alias("with_html"),
+        F.min("origin_server_ts").alias("first_ts"),
+        F.max("origin_server_ts").alias("last_ts"),
+    )
+
+
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts at each step of the three jobs, as one small table."""
     chat = read_table(spark, base, "chat_messages")

@@ -18,8 +18,12 @@ def envelope_schema(fields: T.StructType) -> T.StructType:
 
 
 def read_records(spark: SparkSession, paths, fields: T.StructType) -> DataFrame:
-    """Flat rows ``id, <fields...>`` from envelope JSON files."""
-    raw = spark.read.schema(envelope_schema(fields)).option("multiLine", True).json(paths)
+    """Flat rows ``id, <fields...>`` from envelope JSON files.
+
+    A file that is not complete JSON stops the read with an error: a table read
+    in part would look as if its other rows had been deleted.
+    """
+    raw = spark.read.schema(envelope_schema(fields)).option("multiLine", True).option("mode", "FAILFAST").json(paths)
     return raw.select(F.explode("records").alias("r")).select("r.id", "r.fields.*")
 
 

@@ -4,6 +4,7 @@ import json
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,8 @@ from linkwatch import schemas
 from linkwatch.operators import messages as M
 from linkwatch.operators.sequence import with_sequence
 from linkwatch.plans import newsletter
+from linkwatch.plans.extract import load_export_files
+from linkwatch.sinks.store import TableStore
 from linkwatch.sources import read_chat_export, read_records, to_records
 from linkwatch.sources.tables import read_table
 from tests import reference as R
@@ -115,3 +118,30 @@ def test_chat_export_file_names_as_written(spark, tmp_path):
         (tmp_path / name).write_text(json.dumps(doc), encoding="utf-8")
     got = sorted(r["export_file"] for r in read_chat_export(spark, str(tmp_path)).collect())
     assert got == ["export 1+2%.json", "export 1.json"]
+
+
+def test_damaged_export_files_do_not_stop_the_others(spark, tmp_path):
+    # Export files made up for the test.
+    whole = '{"messages": [{"event_id": "e1", "room_id": "r", "origin_server_ts": 5, "content": {"formatted_body": "<b>é</b>"}}, {"event_id": "e2", "origin_server_ts": 3}]}'
+    files = {"a b+c.json": whole, "cut.json": whole[:-20], "blank.json": "", "none.json": "{}", "text.json": "no JSON",
+             "wrong.json": '{"messages": [{"event_id": "e3", "origin_server_ts": "soon"}]}'}
+    os.makedirs(tmp_path / "in")
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_text(text, encoding="utf-8")
+    (tmp_path / "in" / "bytes.json").write_bytes(whole.encode("latin-1"))
+    table = TableStore(spark, str(tmp_path / "out" / "chat_messages"), schemas.CHAT_MESSAGES)
+    for _ in range(2):  # loading the same folder again adds nothing
+        report = {r["export_file"]: tuple(r)[1:] for r in load_export_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+        assert report.pop("a b+c.json") == ("loaded", 2, 1, 3, 5) and report.pop("none.json") == ("loaded", 0, 0, None, None)
+        assert set(report) == {"cut.json", "blank.json", "text.json", "wrong.json", "bytes.json"}
+        assert set(report.values()) == {("unreadable", 0, 0, None, None)}
+        assert sorted(r["event_id"] for r in table.read().collect()) == ["e1", "e2"]
+        report.clear()
+
+
+def test_a_truncated_record_envelope_stops_the_read(spark, tmp_path):
+    # Records made up for the test.
+    text = '{"records": [{"id": 1, "fields": {"Categories": "A"}}, {"id": 2, "fields": {"Categories": "B"}}]}'
+    (tmp_path / "cut.json").write_text(text[:-10])
+    with pytest.raises(Exception):
+        read_records(spark, str(tmp_path / "cut.json"), T.StructType([schemas.TAXONOMY["Categories"]])).collect()
