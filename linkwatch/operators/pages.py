@@ -64,3 +64,53 @@ def dead_link_rows(watch: DataFrame, pages: DataFrame) -> DataFrame:
         F.size("c").cast("int").alias("tried"),
         (F.col("t") != F.lit("")).alias("has_text"),
     )
+
+
+def newest_fetches(fetches: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest fetch of each url, one row each, where it is newer than the stored snapshot.
+
+    Of equal times the fetch wins, unless both hold the same. The latest times are
+    found on narrow rows; only pages that go into the snapshots are moved.
+    """
+    content = lambda: F.xxhash64("status", "html")
+    latest = fetches.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    old = stored.select("url", F.col("fetched_at").alias("old_at"), content().alias("old_content"))
+    due = latest.join(old, "url", "left").where("old_at is null or fetched_at >= old_at")
+    rows = fetches.join(due, ["url", "fetched_at"]).where(F.col("old_at").isNull() | (F.col("fetched_at") > F.col("old_at")) | (content() != F.col("old_content")))
+    return rows.select("url", "status", "html", "fetched_at").dropDuplicates(["url"])
+
+
+def changed_links(watch: DataFrame, stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The watch rows whose first working link changes when ``newest`` replaces stored snapshots.
+
+    Only rows with a candidate that starts or stops working are resolved again.
+    """
+    before = stored.select("url", is_working().alias("before"))
+    turned = newest.select("url", is_working().alias("after")).join(before, "url", "left").where(
+        F.col("after") != F.coalesce("before", F.lit(False))
+    ).select("url", "after")
+    tried = watch.select("id", F.posexplode(candidates()).alias("p", "url"))
+    rows = tried.join(tried.join(turned, "url", "left_semi").select("id").distinct(), "id", "left_semi")
+    states = rows.join(before, "url", "left").join(turned, "url", "left")
+    first = states.groupBy("id").agg(
+        F.min_by("url", F.when(F.col("before"), F.col("p"))).alias("old_url"),
+        F.min_by("url", F.when(F.coalesce("after", "before"), F.col("p"))).alias("new_url"),
+    )
+    change = F.when(F.col("new_url").isNull(), "lost").when(F.col("old_url").isNull(), "found").otherwise("replaced")
+    return first.where(~F.col("old_url").eqNullSafe(F.col("new_url"))).select("id", "old_url", "new_url", change.alias("change"))
+
+
+def missing_pages(todo: DataFrame, pages: DataFrame) -> DataFrame:
+    """Urls without any stored fetch that rows would try before their first working page: ``url, rows, turn``.
+
+    ``turn`` is the smallest place of the url among the missing ones of a row.
+    """
+    known = pages.select("url", is_working().alias("works"))
+    tried = todo.select("id", F.posexplode(candidates()).alias("p", "url")).join(known, "url", "left")
+    per_row = tried.groupBy("id").agg(
+        F.min(F.when(F.col("works"), F.col("p"))).alias("reached"),
+        F.array_sort(F.collect_list(F.when(F.col("works").isNull(), F.struct("p", "url")))).alias("missing"),
+    )
+    needed = F.filter("missing", lambda m: F.col("reached").isNull() | (m["p"] < F.col("reached")))
+    urls = per_row.select(F.posexplode(needed).alias("place", "m"))
+    return urls.groupBy(F.col("m.url").alias("url")).agg(F.count("*").alias("rows"), (F.min("place") + 1).alias("turn"))

@@ -90,6 +90,25 @@ def category_refs(parsed: DataFrame, tax: DataFrame) -> DataFrame:
     return with_category_ids(parsed, tax).where(~F.col("error")).select("id", "ids")
 
 
+def repaired_refs(watch: DataFrame, tax: DataFrame) -> DataFrame:
+    """``id, Categorie`` of the rows whose reference list needs repair.
+
+    A repaired list is the marker, then the ids that the taxonomy knows, each as the
+    one id its label stands for, in order and without repeats. Null and empty
+    lists stay as they are.
+    """
+    rows = watch.where(F.size("Categorie") > 0).select("id", F.col("Categorie").alias("old"))
+    items = rows.select("id", F.posexplode(_items_after_marker(F.col("old"))).alias("p", "item")).select(
+        "id", "p", parse_integer(F.col("item")).alias("ref")
+    )
+    main = taxonomy_maps(tax).select(F.col("id").alias("ref"), "name").join(name_to_id(tax), "name")
+    kept = items.join(main.select("ref", F.col("ref_id").cast("string").alias("main")), "ref").groupBy("id").agg(
+        F.array_distinct(F.transform(F.array_sort(F.collect_list(F.struct("p", "main"))), lambda x: x["main"])).alias("ids")
+    )
+    new = F.concat(F.array(F.lit("L")), F.coalesce("ids", F.array().cast("array<string>")))
+    return rows.join(kept, "id", "left").select("id", "old", new.alias("Categorie")).where(~F.col("old").eqNullSafe(F.col("Categorie"))).drop("old")
+
+
 def _sorted_ignoring_case(labels: F.Column) -> F.Column:
     keyed = F.transform(labels, lambda v: F.struct(F.lower(v).alias("k"), v.alias("v")))
     return F.transform(F.array_sort(keyed), lambda x: x["v"])

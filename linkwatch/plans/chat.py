@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkwatch.operators import intake as IN
 from linkwatch.operators import messages as M
 from linkwatch.operators import rooms as RM
 from linkwatch.operators import sketches as SK
@@ -116,6 +117,20 @@ GROUP BY ALL
 """
 
 
+LINK_INTAKE_LAG_SQL = f"""
+WITH {Q.DISTINCT_MESSAGE_CTES},
+shares AS (SELECT link, min(origin_server_ts) AS ts FROM dm WHERE link IS NOT NULL GROUP BY link),
+added AS (SELECT w.Lien_article AS link, min(a.added_at) AS added_at FROM watch_rows w JOIN watch_added a USING (id) GROUP BY 1),
+lags AS (
+  SELECT left({Q.paris_minute_sql("ts")}, 7) AS month,
+         epoch_us(added_at) - CASE WHEN ts >= 1000000000000 THEN ts * 1000 ELSE ts * 1000000 END AS lag
+  FROM shares LEFT JOIN added USING (link)
+)
+SELECT month, count(*) AS links, count(lag) AS curated, median(lag) / 86400000000 AS median_days
+FROM lags WHERE lag IS NULL OR lag >= 0 GROUP BY month
+"""
+
+
 def _chat(spark: SparkSession, base: str) -> DataFrame:
     """Chat lines."""
     return read_table(spark, base, "chat_messages")
@@ -210,3 +225,8 @@ def room_category_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per chat room, the category names of the watch rows whose link was first
     shared there: which room feeds which topics."""
     return RM.room_category_mix(_chat(spark, base), read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy"))
+
+
+def link_intake_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per month, how many shared links got a watch row, and the median days from first share to row."""
+    return IN.link_intake_lag(_chat(spark, base), read_table(spark, base, "watch_rows"), read_table(spark, base, "watch_added"))

@@ -95,35 +95,25 @@ def quarantine_new_lines(chat: DataFrame, root: str) -> None:
     store.append(rejected.join(stored, same, "left_anti"))
 
 
+def watch_rows_of(fresh: DataFrame, start: int) -> DataFrame:
+    """New links as unprocessed watch rows, with ids from ``start`` on in order of Date then file order of the message."""
+    numbered = with_sequence(fresh, ["Date", "export_file", "pos"], "id", start=start)
+    given = {"Traitement": F.lit("")} | {c: F.col(c) for c in ("id", *E.NEW_ROW_COLUMNS)}
+    return numbered.select(*(given.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in schemas.WATCH_ROWS.fields))
+
+
 def append_new_links(chat: DataFrame, store: TableStore, table: str = DEFAULT_TABLE,
                      quarantine_root: str | None = None) -> DataFrame:
     """Append the new links of ``chat`` to the watch table in ``store``; report.
 
-    Ids continue from the table's largest id without gaps, in order of Date then
-    file order of the message. Existing rows are never rewritten: new rows are
-    added as files to the current version.
+    Ids continue from the table's largest id without gaps. Existing rows are never
+    rewritten: the new ones become visible all at once, as one write of their own.
     """
-    spark = chat.sparkSession
     if quarantine_root is not None:
         quarantine_new_lines(chat, quarantine_root)
     watch = store.read()
     start = watch.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
-    fresh = E.new_links(chat, watch)
-    numbered = with_sequence(fresh, ["Date", "export_file", "pos"], "id", start=start + 1)
-    rows = numbered.select(
-        "id",
-        "Titre_article",
-        "Lien_article",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.WATCH_ROWS.fields
-          if f.name in ("Resume", "Categorie", "Doublon_lien")],
-        F.lit("").alias("Traitement"),
-        F.lit(None).cast("boolean").alias("A_garder"),
-        F.lit(None).cast("string").alias("Lien_veille"),
-        "Quel_chanel",
-        "Message",
-        "Date",
-    )
-    store.append(rows)
+    store.append(watch_rows_of(E.new_links(chat, watch), start + 1))
     written = store.read().where(F.col("id") > F.lit(start))
     return written.agg(
         F.count(F.lit(1)).alias("added"), F.min("id").alias("first_id"), F.max("id").alias("last_id")

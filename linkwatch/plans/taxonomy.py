@@ -138,3 +138,8 @@ def category_refs(spark: SparkSession, base: str) -> DataFrame:
 def category_examples(spark: SparkSession, base: str, n: int = C.DEFAULT_EXAMPLES) -> DataFrame:
     """The first ``n`` categorised rows as worked examples for the prompt."""
     return C.category_examples(_t(spark, base, "watch_rows"), _t(spark, base, "taxonomy"), n)
+
+
+def category_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, how far the model's answers agree with the categories stored on the watch rows."""
+    return A.category_agreement(read_table(spark, base, "watch_rows"), read_table(spark, base, "model_answers"), read_table(spark, base, "taxonomy"))

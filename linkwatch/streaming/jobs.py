@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +29,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return r.parquet(folder)
 
 
-def _start(df: DataFrame, sink_root: str, checkpoint: str, mode: str = "update", available_now: bool = True) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(batch_writer(sink_root))
+def _start(df: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update",
+           available_now: bool = True) -> StreamingQuery:
+    """Start ``df``; ``sink`` is the folder of a keyed log, or a function that takes each batch and may get one twice."""
+    write = sink if callable(sink) else batch_writer(sink)
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -91,7 +96,8 @@ def quarantine_stream(lines: DataFrame, quarantine_root: str, checkpoint: str, a
     return w.start()
 
 
-def new_links_stream(lines: DataFrame, stored: DataFrame, sink_root: str, checkpoint: str, **kw) -> StreamingQuery:
+def new_links_stream(lines: DataFrame, stored: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
+                     **kw) -> StreamingQuery:
     """New external links; the first message by file order decides each row.
 
     Links already in ``stored`` (the watch table before the stream starts) are
@@ -119,13 +125,15 @@ def new_links_stream(lines: DataFrame, stored: DataFrame, sink_root: str, checkp
         F.col("m.Quel_chanel").alias("Quel_chanel"),
         F.when(F.col("m.body") == md, F.lit("")).otherwise(F.col("m.body")).alias("Message"),
         F.col("m.Date").alias("Date"),
+        *(F.col(f"m.{c}").alias(c) for c in FILE_ORDER),
     )
-    return _start(rows, sink_root, checkpoint, **kw)
+    return _start(rows, sink, checkpoint, **kw)
 
 
-def page_snapshots_stream(fetches: DataFrame, sink_root: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Latest fetch per url (largest fetched_at), upserted into the snapshot log."""
-    agg = fetches.groupBy("url").agg(
-        F.max_by(F.struct("status", "html", "fetched_at"), F.col("fetched_at")).alias("s")
-    ).select("url", F.col("s.status").alias("status"), F.col("s.html").alias("html"), F.col("s.fetched_at").alias("fetched_at"))
-    return _start(agg, sink_root, checkpoint, **kw)
+def page_snapshots_stream(fetches: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, **kw) -> StreamingQuery:
+    """Fetch results handed to ``sink`` batch by batch.
+
+    The stream itself keeps no state: the snapshot table that the sink writes to
+    knows the time of each url's latest fetch, whatever the size of its page.
+    """
+    return _start(fetches, sink, checkpoint, mode="append", **kw)

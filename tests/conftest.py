@@ -84,7 +84,7 @@ def assert_same(actual: Counter, expected: Counter, limit: int = 5):
     )
 
 
-def duck(base: str, sql: str, tables=("chat_messages", "watch_rows", "taxonomy", "page_snapshots", "model_answers", "column_meta")):
+def duck(base: str, sql: str, tables=("chat_messages", "watch_rows", "taxonomy", "page_snapshots", "page_fetches", "watch_added", "model_answers", "column_meta")):
     import duckdb
 
     con = duckdb.connect()
