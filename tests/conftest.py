@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -54,6 +55,11 @@ def odd():
     return table_dir("odd")
 
 
+def load(base: str, table: str) -> list[dict]:
+    """All rows of a table as dictionaries."""
+    return pq.read_table(f"{base}/{table}.parquet").to_pylist()
+
+
 def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
@@ -84,11 +90,19 @@ def assert_same(actual: Counter, expected: Counter, limit: int = 5):
     )
 
 
-def duck(base: str, sql: str, tables=("chat_messages", "watch_rows", "taxonomy", "page_snapshots", "page_fetches", "watch_added", "model_answers", "column_meta")):
+TABLES = ("chat_messages", "watch_rows", "taxonomy", "page_snapshots", "page_fetches", "watch_added", "model_answers", "column_meta")
+
+
+def duck_tables(base: str):
+    """A DuckDB connection with the tables under ``base`` as views."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con.execute(sql).fetchall()
+    return con
+
+
+def duck(base: str, sql: str):
+    return duck_tables(base).execute(sql).fetchall()

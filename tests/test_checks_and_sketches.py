@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkwatch.plans import chat, complete
-from tests import reference as R
-from tests.conftest import table_dir
+from linkwatch.plans.sql_fragments import DISTINCT_MESSAGE_CTES
+from tests.conftest import duck, table_dir
 
 TABLES = ["chat_messages", "watch_rows", "taxonomy", "page_snapshots", "model_answers"]
 
@@ -43,14 +43,10 @@ def test_missing_metadata_counts_as_writable(spark, small, tmp_path):
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_room_link_reach_within_bound(spark, folder):
     base = table_dir(folder)
-    msgs = [m for m in R.distinct_messages(R.load(base, "chat_messages")) if m["link"] is not None]
-    exact = {}
-    for m in msgs:
-        exact.setdefault(m["room_id"], set()).add(m["link"])
+    exact = dict(duck(base, f"WITH {DISTINCT_MESSAGE_CTES} SELECT room_id, count(DISTINCT link) FROM dm WHERE link IS NOT NULL GROUP BY 1"))
     got = dict(chat.approx_room_link_reach(spark, base).collect())
     assert set(got) == set(exact)
-    for room, links in exact.items():
-        n = len(links)
+    for room, n in exact.items():
         if n <= 100:
             assert got[room] == n
         else:

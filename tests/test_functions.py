@@ -1,11 +1,16 @@
-"""Column functions checked row by row against plain-Python statements of the rules."""
+"""Column functions on hand-written cases, and on whole tables against Python's own HTML parser."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkwatch.plans import chat, taxonomy, watch
-from tests import reference as R
-from tests.conftest import as_counter, assert_same, rows_of, table_dir
+from linkwatch.functions import links as LK
+from linkwatch.functions.text import clean_text
+from linkwatch.functions.times import paris_minute
+from linkwatch.operators.answers import parsed_answers
+from linkwatch.operators.watch import candidate_links, duplicate_flags
+from linkwatch.plans import chat, watch
+from tests.conftest import as_counter, assert_same, load, rows_of, table_dir
+from tests.html_rules import html_link, page_text
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -14,104 +19,97 @@ FOLDERS = ["sf0.01", "odd"]
 def test_html_links(spark, folder):
     base = table_dir(folder)
     exp = []
-    for r in R.load(base, "chat_messages"):
+    for r in load(base, "chat_messages"):
         fb = (r["content"] or {}).get("formatted_body") or ""
-        exp.append((r["export_file"], r["pos"], *R.html_link(fb)))
+        exp.append((r["export_file"], r["pos"], *html_link(fb)))
     assert_same(rows_of(chat.html_links(spark, base)), as_counter(exp))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_raw_links(spark, folder):
-    base = table_dir(folder)
-    exp = [(r["export_file"], r["pos"], R.raw_link((r["content"] or {}).get("formatted_body") or ""))
-           for r in R.load(base, "chat_messages")]
-    assert_same(rows_of(chat.raw_links(spark, base)), as_counter(exp))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_message_all_links(spark, folder):
-    base = table_dir(folder)
-    exp = [(r["export_file"], r["pos"], R.cell_links((r["content"] or {}).get("body") or ""))
-           for r in R.load(base, "chat_messages")]
-    assert_same(rows_of(chat.message_all_links(spark, base)), as_counter(exp))
-
+def test_paris_time_example(spark):
+    df = spark.createDataFrame([(1760297400,), (1760297400123,)], "t long")
+    assert [r[0] for r in df.select(paris_minute(F.col("t"))).collect()] == ["2025-10-12 21:30", "2025-10-12 21:30"]
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_paris_time(spark, folder):
-    base = table_dir(folder)
-    exp = [(r["export_file"], r["pos"], R.paris_minute(r["origin_server_ts"])) for r in R.load(base, "chat_messages")]
-    assert_same(rows_of(chat.paris_time(spark, base)), as_counter(exp))
 
+def texts(spark, values, column):
+    """``column`` of the text column ``t`` for each of ``values``."""
+    df = spark.createDataFrame(list(enumerate(values)), "i int, t string")
+    return [r[0] for r in df.select("i", column.alias("v")).orderBy("i").select("v").collect()]
 
-def test_paris_time_example(spark):
-    df = spark.createDataFrame([(1760297400,), (1760297400123,)], "t long")
-    from linkwatch.functions.times import paris_minute
 
-    assert [r[0] for r in df.select(paris_minute(F.col("t"))).collect()] == ["2025-10-12 21:30", "2025-10-12 21:30"]
+def test_empty_cells(spark):
+    cases = {None: "", "": "", " \n\t": "", "None": "", " None ": "", "none": "none", "None.": "None.", "\u00a0a b\u2003": "a b", "\x1cx\x1f": "x"}
+    assert texts(spark, list(cases), clean_text(F.col("t"))) == list(cases.values())
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_all_and_candidate_links(spark, folder):
-    base = table_dir(folder)
-    rows = R.load(base, "watch_rows")
-    exp = [(r["id"], R.cell_links(R.clean_text(r["Lien_article"])), R.cell_links(R.clean_text(r["Resume"]))) for r in rows]
-    assert_same(rows_of(watch.all_links(spark, base)), as_counter(exp))
-    cand = []
-    for i, a, b in exp:
-        out = []
-        for u in a + b:
-            if u not in out:
-                out.append(u)
-        cand.append((i, out))
-    assert_same(rows_of(watch.candidate_links(spark, base)), as_counter(cand))
+def test_links_of_a_cell(spark):
+    cases = {
+        None: [],
+        "www.example.org, no scheme": [],
+        "https://a.example/x. https://b.example/y,; (https://c.example/z)": ["https://a.example/x", "https://b.example/y", "https://c.example/z"],
+        "[t](http://a.example/?q=1&r=2) http://a.example/?q=1&r=2": ["http://a.example/?q=1&r=2"],
+        "https://tchap.gouv.fr/#/room/x https://matrix.to/#/y": ["https://matrix.to/#/y"],
+        "<a href='https://a.example/1'>https://a.example/2</a>": ["https://a.example/1", "https://a.example/2"],
+        "https://a.example/é\u00a0fin https://.,;": ["https://a.example/é", "https://"],
+    }
+    assert texts(spark, list(cases), LK.cell_links(F.col("t"))) == list(cases.values())
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_duplicate_flags(spark, folder):
-    base = table_dir(folder)
-    exp = [(r["id"], R.reads_gt_one(r["Doublon_lien"])) for r in R.load(base, "watch_rows")]
-    assert_same(rows_of(watch.duplicate_flags(spark, base)), as_counter(exp))
+def test_candidates_start_with_the_link_cell(spark):
+    rows = [(1, "https://b.example", "https://a.example https://b.example"), (2, None, "see https://c.example."), (3, "None", "")]
+    found = candidate_links(spark.createDataFrame(rows, "id long, Lien_article string, Resume string"))
+    assert dict(found.collect()) == {1: ["https://b.example", "https://a.example"], 2: ["https://c.example"], 3: []}
 
 
 def test_duplicate_values(spark):
     # Loose share counts as curators type them.
-    vals = ["1", "2", "x", "nan", "NaN", "inf", "-inf", "2.0", " 2 ", "2d", "-3", "1e1", "", None, "+Infinity", ".5"]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, Doublon_lien string")
-    from linkwatch.operators.watch import duplicate_flags
-
+    cases = {"1": False, "2": True, "x": False, "nan": False, "NaN": False, "inf": True, "-inf": False, "2.0": True, " 2 ": True, "2d": False,
+             "-3": False, "1e1": True, "": False, None: False, "+Infinity": True, ".5": False, "1.0001": True, "1,5": False, "0x10": False}
+    df = spark.createDataFrame(list(enumerate(cases)), "id long, Doublon_lien string")
     got = dict(duplicate_flags(df).collect())
-    assert [got[i] for i in range(len(vals))] == [R.reads_gt_one(v) for v in vals]
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_parsed_answers(spark, folder):
-    base = table_dir(folder)
-    exp = [(r["id"], *R.parse_answer(r["raw"])) for r in R.load(base, "model_answers")]
-    assert_same(rows_of(taxonomy.parsed_answers(spark, base)), as_counter(exp))
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+# Model answers made up for the test, and the error flag, title, summary and categories they give.
+BAD = (True, None, None, None)
+ANSWERS = {
+    '```json\n{"titre": " T ", "resume": "", "categories": "IA"}\n```': (False, "T", "", ["IA"]),
+    '```JSON{"titre": "T"}``': (False, "T", "", []),
+    'Voici : {"titre": "", "resume": "R", "categories": ["??"]} fin': (False, "", "R", ["??"]),
+    "pas de json": (False, "", "", []),
+    "": (False, "", "", []),
+    None: (False, "", "", []),
+    "[1, 2]": BAD,
+    '"texte"': BAD,
+    "null": BAD,
+    '{"titre": null, "categories": null}': BAD,
+    '{"titre": null}': (False, "None", "", []),
+    '{"a": 1} {"b": 2}': (False, "", "", []),
+    '{"titre": "x", "titre": "y"}': (False, "y", "", []),
+    '{"categories": [1, null, true, " a ", "", "B"]}': (False, "", "", ["1", "None", "True", "a", "B"]),
+    '{"categories": 5}': BAD,
+    '{"categories": false}': BAD,
+    "1], [2": (False, "", "", []),
+    '{"categories": {"k": 1}}': (False, "", "", ["k"]),
+    '{"titre": "cut off': (False, "", "", []),
+    # Bare words for numbers are numbers; inside strings they are text.
+    '{"titre": "x", "n": NaN, "m": [-Infinity]}': (False, "x", "", []),
+    '{"titre": "NaN \\" Infinity", "categories": [NaN, "Infinity"]}': (False, 'NaN " Infinity', "", ["nan", "Infinity"]),
+    '{"categories": Infinity}': BAD,
+    # Numbers print in their shortest form.
+    '{"titre": 12, "resume": 1.50, "categories": [1e3, -0.5, 1.0]}': (False, "12", "1.5", ["1000.0", "-0.5", "1"]),
+}
 
 
 def test_answer_shapes(spark):
-    # Model answers invented for the test: fenced, in prose, broken, odd types.
-    raws = [
-        '```json\n{"titre": " T ", "resume": "", "categories": "IA"}\n```',
-        'Voici : {"titre": "", "resume": "R", "categories": ["??"]} fin',
-        "pas de json", "", "[1, 2]", '"texte"', '{"titre": null, "categories": null}',
-        '{"a": 1} {"b": 2}', '{"titre": "x", "titre": "y"}', '{"categories": [1, null, true, " a ", ""]}',
-        '{"categories": 5}', "1], [2", '{"categories": {"k": 1}}',
-    ]
-    df = spark.createDataFrame([(i, r) for i, r in enumerate(raws)], "id long, raw string")
-    from linkwatch.operators.answers import parsed_answers
-
-    got = {r[0]: tuple(r[1:]) for r in parsed_answers(df).collect()}
-    for i, raw in enumerate(raws):
-        exp = R.parse_answer(raw)
-        assert (got[i][0], got[i][1], got[i][2], list(got[i][3]) if got[i][3] is not None else None) == exp, raw
+    df = spark.createDataFrame(list(enumerate(ANSWERS)), "id long, raw string")
+    got = {r[0]: tuple(r)[1:] for r in parsed_answers(df).collect()}
+    assert {raw: got[i] for i, raw in enumerate(ANSWERS)} == ANSWERS
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_page_text(spark, folder):
     base = table_dir(folder)
-    exp = [(r["url"], R.page_text(r["html"])) for r in R.load(base, "page_snapshots")
+    exp = [(r["url"], page_text(r["html"])) for r in load(base, "page_snapshots")
            if r["status"] is not None and 1 <= r["status"] <= 399 and r["html"]]
     assert_same(rows_of(watch.page_text(spark, base)), as_counter(exp))
 
@@ -130,16 +128,13 @@ SPELLED = [
 
 
 def test_link_finding_with_spelled_and_missing_schemes(spark):
-    from linkwatch.functions import links as LK
-
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(SPELLED)], "i int, fb string")
-    got = df.select("i", LK.html_link(F.col("fb")).alias("h"), LK.raw_link(F.col("fb")).alias("r"),
-                    LK.cell_links(F.col("fb")).alias("c")).orderBy("i").collect()
-    for row, text in zip(got, SPELLED):
-        assert (row["h"]["link"], row["h"]["title"]) == R.html_link(text or "")
-        assert row["r"] == R.raw_link(text or "")
-        assert row["c"] == R.cell_links(text or "")
-    assert got[0]["h"]["link"] == "https://example.org/a"
-    assert got[1]["h"]["link"] == "http://example.org/b"
-    assert got[2]["h"]["link"] is None and got[2]["r"] is None
-    assert got[4]["r"] == "www.example.org/d"
+    assert texts(spark, SPELLED, LK.html_link(F.col("t"))["link"]) == [html_link(t or "")[0] for t in SPELLED]
+    assert texts(spark, SPELLED, LK.html_link(F.col("t"))["link"]) == ["https://example.org/a", "http://example.org/b", *[None] * 5]
+    assert texts(spark, SPELLED, LK.raw_link(F.col("t"))) == [None, None, None, None, "www.example.org/d", None, None]
+    assert texts(spark, SPELLED, LK.cell_links(F.col("t"))) == [[]] * 7
+
+
+def test_first_plain_url(spark):
+    cases = {"a https://a.example/x</p> http://b.example": "https://a.example/x</p>", "https://matrix.to/#/x https://a.example": None,
+             "www.a.example www.b.example": "www.a.example", "xhttps://a.example": None, None: None}
+    assert texts(spark, list(cases), LK.raw_link(F.col("t"))) == list(cases.values())

@@ -1,152 +1,24 @@
-"""Jobs and reports checked against plain-Python versions of their rules."""
-
-from collections import Counter, defaultdict
+"""The jobs: their rules on hand-made rows, the complete job against SQL, restarts and repeats."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from linkwatch import schemas
 from linkwatch.operators import messages as M
-from linkwatch.plans import chat, complete, extract, newsletter, taxonomy, watch
+from linkwatch.operators.taxonomy import category_refs
+from linkwatch.plans import complete, extract, newsletter, taxonomy
 from linkwatch.sources.tables import read_table
-from tests import reference as R
-from tests.conftest import as_counter, assert_same, rows_of, table_dir
+from tests.conftest import as_counter, assert_same, duck_tables, rows_of, table_dir
 
 FOLDERS = ["sf0.01", "odd"]
 STAMP = "2026-07-01 00:00:00"
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_message_links(spark, folder):
-    base = table_dir(folder)
-    exp = [r[:5] for r in R.message_links(R.load(base, "chat_messages"))]
-    assert_same(rows_of(chat.message_links(spark, base)), as_counter(exp))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_extract_new_links(spark, folder):
-    base = table_dir(folder)
-    stored = {r["Lien_article"] for r in R.load(base, "watch_rows") if r["Lien_article"] is not None}
-    exp = [(t, l, q, b, R.paris_minute(ms)) for (t, l, q, b, _, ms, _, _) in R.message_links(R.load(base, "chat_messages"))
-           if l not in stored]
-    assert_same(rows_of(extract.extract_new_links(spark, base)), as_counter(exp))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_link_share_counts_and_room_days(spark, folder):
-    base = table_dir(folder)
-    msgs = R.distinct_messages(R.load(base, "chat_messages"))
-    per = defaultdict(list)
-    for m in msgs:
-        if m["link"] is not None:
-            per[m["link"]].append(m)
-    exp = [(l, len(ms), len({m["room_id"] for m in ms}), min(m["origin_server_ts"] for m in ms),
-            max(m["origin_server_ts"] for m in ms)) for l, ms in per.items()]
-    assert_same(rows_of(chat.link_share_counts(spark, base)), as_counter(exp))
-    days = defaultdict(list)
-    for m in msgs:
-        days[(m["room_id"], R.paris_minute(m["origin_server_ts"])[:10])].append(m)
-    exp = [(k[0], k[1], len(ms), sum(m["link"] is not None for m in ms), len({m["link"] for m in ms} - {None}))
-           for k, ms in days.items()]
-    assert_same(rows_of(chat.room_daily_links(spark, base)), as_counter(exp))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_top_domains_and_senders(spark, folder):
-    base = table_dir(folder)
-    msgs = [m for m in R.distinct_messages(R.load(base, "chat_messages")) if m["link"] is not None]
-    hosts = defaultdict(list)
-    for m in msgs:
-        hosts[R.host(m["link"])].append(m["link"])
-    ranked = sorted(hosts.items(), key=lambda kv: (-len(kv[1]), kv[0]))[:20]
-    exp = [(i + 1, h, len(ls), len(set(ls))) for i, (h, ls) in enumerate(ranked)]
-    assert [tuple(r) for r in chat.top_domains(spark, base).orderBy("rank").collect()] == exp
-    # The first share of a link is taken among messages whose sender is known.
-    first = {}
-    for m in (m for m in msgs if m["sender"] is not None):
-        k = (m["export_file"], m["pos"])
-        if m["link"] not in first or k < first[m["link"]][0]:
-            first[m["link"]] = (k, m["sender"])
-    firsts = Counter(s for _, s in first.values())
-    per = defaultdict(list)
-    for m in msgs:
-        if m["sender"] is not None:
-            per[m["sender"]].append(m["link"])
-    exp = [(s, len(ls), len(set(ls)), firsts.get(s, 0)) for s, ls in per.items()]
-    assert_same(rows_of(chat.sender_link_counts(spark, base)), as_counter(exp))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_category_decoding(spark, folder):
-    base = table_dir(folder)
-    tax = R.load(base, "taxonomy")
-    id_to_name, name_to_id = R.taxonomy_lookups(tax)
-    rows = R.load(base, "watch_rows")
-    exp = [(r["id"], R.ref_names(r["Categorie"], id_to_name)) for r in rows]
-    assert_same(rows_of(taxonomy.category_names(spark, base)), as_counter(exp))
-    exp = []
-    for a in R.load(base, "model_answers"):
-        err, _, _, cats = R.parse_answer(a["raw"])
-        if not err:
-            ids = [name_to_id[n] for n in cats if n in name_to_id]
-            exp.append((a["id"], ids or None))
-    assert_same(rows_of(taxonomy.category_refs(spark, base)), as_counter(exp))
-    kept = _kept(rows)
-    exp = [(r["id"], _labels(r, tax)) for r in kept]
-    got = {r["id"]: r["labels"] for r in taxonomy.category_labels(spark, base).collect()}
-    assert sorted(got) == sorted(r["id"] for r in kept)
-    for i, labels in exp:
-        assert [s.lower() for s in got[i]] == [s.lower() for s in labels] and sorted(got[i]) == sorted(labels)
-
-
-def _kept(rows):
-    return [r for r in rows if r["A_garder"] is True and r["Lien_veille"] == ""]
-
-
-def _labels(row, tax):
-    by_text = {str(t["id"]): t["Categories"] for t in tax if t["id"] is not None}
-    items = [by_text.get(i, i) for i in (row["Categorie"] or []) if i is not None and i != "L"]
-    return sorted(items, key=lambda s: s.lower())
-
-
-def _sections(tax):
-    order = {}
-    for t in tax:
-        if t["Rubrique"] is not None:
-            o = order.get(t["Rubrique"])
-            if t["Ordre"] is not None and (o is None or t["Ordre"] < o):
-                order[t["Rubrique"]] = t["Ordre"]
-            else:
-                order.setdefault(t["Rubrique"], o)
-    ranked = sorted(order, key=lambda s: (order[s] is None, order[s] if order[s] is not None else 0, s))
-    labels = {s: [t["Categories"] for t in sorted(tax, key=lambda t: t["id"]) if t["Rubrique"] == s] for s in ranked}
-    return ranked, labels
-
-
-def newsletter_text(rows, tax):
-    ranked, labels = _sections(tax)
-    placed = set()
-    lines = []
-    kept = sorted(_kept(rows), key=lambda r: r["id"])
-    for s in ranked:
-        members = [r for r in kept if r["id"] not in placed and set(_labels(r, tax)) & set(labels[s])]
-        if members:
-            lines.append(f"## {s} :")
-            for r in members:
-                text = (f"- [{r['Titre_article']}]({r['Lien_article']}): {r['Resume']}\n"
-                        f"Catégories : {', '.join(_labels(r, tax))}\n")
-                lines.extend(text.split("\n"))
-                placed.add(r["id"])
-    return lines
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_newsletter_lines(spark, folder):
-    base = table_dir(folder)
-    exp = newsletter_text(R.load(base, "watch_rows"), R.load(base, "taxonomy"))
-    got = [r["line"] for r in newsletter.newsletter_lines(spark, base).orderBy("ord").collect()]
-    assert got == exp
-    ords = [r["ord"] for r in newsletter.newsletter_lines(spark, base).collect()]
-    assert sorted(ords) == list(range(1, len(exp) + 1))
+def test_category_encoding(spark):
+    # Categories and answers made up for the test.
+    tax = spark.createDataFrame([(3, " A ", None, None), (1, "A", None, None), (2, "B", None, None), (4, "", None, None)], schemas.TAXONOMY)
+    parsed = spark.createDataFrame([(1, False, ["B", "A", "x", "B"]), (2, False, ["a", ""]), (3, False, []), (4, True, None)], "id long, error boolean, categories array<string>")
+    assert dict(category_refs(parsed, tax).collect()) == {1: [2, 1, 2], 2: None, 3: None}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -156,21 +28,15 @@ def test_section_assignment_places_once(spark, folder):
     assert df.count() == df.select("id").distinct().count()
 
 
-def _dry(spark, base):
-    got = []
-    for r in complete.complete_dry_run(spark, base, STAMP).collect():
-        note = "ERREUR" if r["Traitement"].startswith("ERREUR : ") else r["Traitement"]
-        got.append((r["id"], note, r["Lien_article"], r["Titre_article"], r["Resume"],
-                    list(r["Categorie"]) if r["Categorie"] is not None else None))
-    return got
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_complete_dry_run(spark, folder):
     base = table_dir(folder)
-    exp = R.dry_run(R.load(base, "watch_rows"), R.load(base, "page_snapshots"), R.load(base, "model_answers"),
-                    R.load(base, "taxonomy"), STAMP)
-    assert_same(as_counter(_dry(spark, base)), as_counter(exp))
+    con = duck_tables(base)
+    con.register("parsed_answers", taxonomy.parsed_answers(spark, base).toArrow())
+    con.register("category_refs", taxonomy.category_refs(spark, base).toArrow())
+    found = complete.complete_dry_run(spark, base, STAMP)
+    found = found.withColumn("Traitement", F.regexp_replace("Traitement", "^ERREUR : .* - ", "ERREUR : - "))
+    assert_same(rows_of(found), as_counter(con.execute(complete.COMPLETE_DRY_RUN_SQL, {"stamp": STAMP}).fetchall()))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

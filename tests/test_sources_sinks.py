@@ -16,8 +16,7 @@ from linkwatch.plans.extract import load_export_files
 from linkwatch.sinks.store import TableStore
 from linkwatch.sources import read_chat_export, read_records, to_records
 from linkwatch.sources.tables import read_table
-from tests import reference as R
-from tests.conftest import assert_same, rows_of, table_dir
+from tests.conftest import assert_same, load, rows_of, table_dir
 
 
 def _message(r):
@@ -56,7 +55,7 @@ def test_chat_export_file_defaults_and_checks(spark, tmp_path):
 
 def test_chat_export_round_trip(spark, tmp_path):
     """Export files written from the stored lines read back as the same lines, in order."""
-    rows = R.load(table_dir("sf0.001"), "chat_messages")
+    rows = load(table_dir("sf0.001"), "chat_messages")
     by_file = {}
     for r in sorted(rows, key=lambda r: (r["export_file"], r["pos"])):
         kept = by_file.setdefault(r["export_file"], [])
