@@ -37,8 +37,6 @@ def extract_new_links(chat: DataFrame, watch: DataFrame) -> DataFrame:
 
 
 def monthly_new_links(chat: DataFrame, watch: DataFrame) -> DataFrame:
-    return (
-        new_links(chat, watch)
-        .groupBy(F.substring("Date", 1, 7).alias("month"))
-        .agg(F.count(F.lit(1)).alias("new_links"))
-    )
+    links = message_links(chat, ("hyperlink", "origin_ms"))
+    fresh = links.join(watch.select(F.col("Lien_article").alias("hyperlink")), "hyperlink", "left_anti")
+    return fresh.groupBy(F.substring(paris_minute(F.col("origin_ms")), 1, 7).alias("month")).agg(F.count(F.lit(1)).alias("new_links"))

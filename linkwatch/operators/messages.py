@@ -85,39 +85,49 @@ def with_message_link(chat: DataFrame) -> DataFrame:
     return chat.select("*", F.inline(F.array(LK.message_link_of("content.formatted_body"))))
 
 
-def message_links(chat: DataFrame) -> DataFrame:
+LINK_COLUMNS = ("link_text", "hyperlink", "msg_link", "body", "origin_server_ts", "origin_ms", "export_file", "pos", "room_id")
+
+
+def message_links(chat: DataFrame, columns: tuple[str, ...] = LINK_COLUMNS) -> DataFrame:
     """One row per distinct link, from its first message in file order.
 
     The first message is picked with ``min_by`` over ``(export_file, pos)``, an
     aggregate with map-side partial results: a very hot link costs one partial
-    row per map task, not a hot task.
+    row per map task, not a hot task. Only what ``columns`` need is carried, so
+    message bodies move only for results that hold them.
     """
     per_msg = with_message_link(usable_for_extract(chat)).where(F.col("link").isNotNull())
     body = body_col()
-    payload = F.struct(
-        F.col("title").alias("link_text"),
-        LK.permalink(F.col("room_id"), F.col("event_id")).alias("msg_link"),
-        F.when(body == F.col("link"), F.lit(None).cast("string")).otherwise(body).alias("body"),
-        epoch_seconds(F.col("origin_server_ts")).alias("origin_server_ts"),
-        F.col("origin_server_ts").alias("origin_ms"),
-        F.col("export_file"),
-        F.col("pos"),
-        F.col("room_id"),
-    )
-    first = per_msg.groupBy(F.col("link").alias("hyperlink")).agg(
-        F.min_by(payload, F.struct(*FILE_ORDER)).alias("m")
-    )
+    made = {
+        "link_text": F.col("title"),
+        "msg_link": LK.permalink(F.col("room_id"), F.col("event_id")),
+        "body": F.when(body == F.col("link"), F.lit(None).cast("string")).otherwise(body),
+        "origin_server_ts": epoch_seconds(F.col("origin_server_ts")),
+        "origin_ms": F.col("origin_server_ts"),
+    }
+    carried = {c for c in columns if c != "hyperlink"} | ({"link_text"} if "body" in columns else set())
+    payload = F.struct(*(made.get(c, F.col(c)).alias(c) for c in LINK_COLUMNS if c in carried), F.lit(True).alias("found"))
+    first = per_msg.groupBy(F.col("link").alias("hyperlink")).agg(F.min_by(payload, F.struct(*FILE_ORDER)).alias("m"))
     md = F.concat(F.lit("["), F.col("m.link_text"), F.lit("]("), F.col("hyperlink"), F.lit(")"))
-    return first.select(
-        F.col("m.link_text").alias("link_text"),
-        "hyperlink",
-        F.col("m.msg_link").alias("msg_link"),
-        F.when(F.col("m.body") == md, F.lit("")).otherwise(F.col("m.body")).alias("body"),
-        F.col("m.origin_server_ts").alias("origin_server_ts"),
-        F.col("m.origin_ms").alias("origin_ms"),
-        F.col("m.export_file").alias("export_file"),
-        F.col("m.pos").alias("pos"),
-        F.col("m.room_id").alias("room_id"),
+    out = {"hyperlink": F.col("hyperlink")}
+    if "body" in columns:
+        out["body"] = F.when(F.col("m.body") == md, F.lit("")).otherwise(F.col("m.body"))
+    return first.select(*((out[c] if c in out else F.col(f"m.{c}")).alias(c) for c in columns))
+
+
+def link_step_counts(chat: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row with the lines, faulty lines, distinct links and new links of ``chat``, read once.
+
+    ``stored`` holds the links of the watch table in ``Lien_article``.
+    """
+    usable = F.col("content").isNotNull() & F.col("room_id").isNotNull()
+    lines = with_message_link(chat).groupBy(F.when(usable, F.col("link")).alias("link")).agg(
+        F.count("*").alias("lines"), F.count(rejection_reason()).alias("faulty")
+    )
+    known = stored.select(F.col("Lien_article").alias("link"), F.lit(True).alias("known")).where("link is not null").distinct()
+    return lines.join(known, "link", "left").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("messages"), F.coalesce(F.sum("faulty"), F.lit(0)).alias("quarantined"),
+        F.count("link").alias("distinct_links"), F.count_if(F.col("link").isNotNull() & F.col("known").isNull()).alias("new_links"),
     )
 
 

@@ -24,7 +24,7 @@ def room_category_mix(chat: DataFrame, watch: DataFrame, tax: DataFrame) -> Data
     is a partial aggregation by (room, name), so a room holding a large share of
     all links does not become one hot task either.
     """
-    first_room = message_links(chat).select(F.col("hyperlink").alias("link"), "room_id")
+    first_room = message_links(chat, ("hyperlink", "room_id")).select(F.col("hyperlink").alias("link"), "room_id")
     stored = watch.select("id", clean_text(F.col("Lien_article")).alias("link")).where(F.col("link") != F.lit(""))
     names = category_names(watch, tax).where(F.size("names") > 0)
     rows = stored.join(first_room, "link").join(names, "id")

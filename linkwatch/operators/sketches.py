@@ -5,8 +5,8 @@
   coupon mode for small rooms.
 * quantiles of shares per link: ``percentile_approx`` with accuracy 10,000
   (rank error 1e-4); the maximum is exact.
-* top sites: per-host counts combine map-side into one row per host and map
-  task, so the count is exact at the cost of one narrow shuffle.
+* top sites: a frequent-items sketch, which tracks ``TRACKED_HOSTS`` hosts whatever
+  their number; counts are off by less than 0.1 % of all messages with a link.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkwatch.operators.messages import _rank_small, distinct_messages, host_messages, link_share_counts
 
 HLL_LG_K = 14
+TRACKED_HOSTS = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 
@@ -42,6 +43,6 @@ def approx_share_quantiles(chat: DataFrame) -> DataFrame:
 
 
 def approx_top_domains(chat: DataFrame, k: int = 20) -> DataFrame:
-    counts = host_messages(chat).groupBy("host").agg(F.count(F.lit(1)).alias("messages_est"))
-    top = counts.orderBy(F.col("messages_est").desc(), F.col("host").asc()).limit(k)
+    items = host_messages(chat).agg(F.expr(f"approx_top_k(host, {k:d}, {TRACKED_HOSTS})").alias("t"))
+    top = items.select(F.inline("t")).select(F.col("item").alias("host"), F.col("count").alias("messages_est"))
     return _rank_small(top, [F.col("messages_est").desc(), F.col("host").asc()]).select("rank", "host", "messages_est")

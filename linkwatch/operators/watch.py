@@ -98,3 +98,12 @@ def backlog_age(watch: DataFrame) -> DataFrame:
             F.count_if("dup").alias("duplicates"),
         )
     )
+
+
+def row_step_counts(watch: DataFrame) -> DataFrame:
+    """One row with the distinct stored links, the unprocessed rows, the duplicates among them and the kept rows."""
+    todo = clean_text(F.col("Traitement")) == F.lit("")
+    return watch.agg(
+        F.countDistinct("Lien_article").alias("stored_links"), F.count_if(todo).alias("todo_rows"),
+        F.count_if(todo & is_duplicate()).alias("duplicates"), F.count_if(F.col("A_garder") & (F.col("Lien_veille") == F.lit(""))).alias("kept_rows"),
+    )

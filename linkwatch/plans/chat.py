@@ -8,6 +8,8 @@ from linkwatch.operators import intake as IN
 from linkwatch.operators import messages as M
 from linkwatch.operators import rooms as RM
 from linkwatch.operators import sketches as SK
+from linkwatch.session import work_path
+from linkwatch.sinks.quarantine import quarantine_new_lines
 from linkwatch.sources.tables import read_table
 from linkwatch.plans import sql_fragments as Q
 from linkwatch.functions.text import clean_text_sql
@@ -141,8 +143,12 @@ def chat_scan(spark: SparkSession, base: str) -> DataFrame:
     return M.chat_scan(_chat(spark, base))
 
 
-def validate_chat_export(spark: SparkSession, base: str) -> DataFrame:
-    """Lines without content, room or event id, with the first failing check as reason."""
+def validate_chat_export(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Lines without content, room or event id, with the first failing check as reason.
+
+    They are also added to the quarantine table at ``root``, each line once.
+    """
+    quarantine_new_lines(_chat(spark, base), f"{root or work_path(spark, 'validate')}/quarantine")
     return M.validate_chat_export(_chat(spark, base))
 
 

@@ -8,6 +8,7 @@ consecutive ids, and the job reports how many rows it added.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,21 @@ from pyspark.sql import functions as F
 from linkwatch import schemas
 from linkwatch.operators import extract as E
 from linkwatch.operators import messages as M
-from linkwatch.operators.complete import row_status
 from linkwatch.operators.newsletter import section_assignment
 from linkwatch.operators.sequence import with_sequence
-from linkwatch.operators.watch import is_duplicate, kept_rows, todo_rows
+from linkwatch.operators.watch import row_step_counts
 from linkwatch.session import work_path
+from linkwatch.sinks.quarantine import quarantine_new_lines
 from linkwatch.sinks.store import TableStore, seeded_store, write_once
 from linkwatch.sources.chat_export import read_export_files
 from linkwatch.sources.tables import read_table
 from linkwatch.plans import sql_fragments as Q
 
+LOG = logging.getLogger("linkwatch")
+
 # Target table name reported by default.
 DEFAULT_TABLE = "Test"
 
-QUARANTINE_SCHEMA = "export_file string, pos bigint, event_id string, room_id string, reason string"
-
 
 # DuckDB SQL stating the result of the extract reports, over the same tables.
 EXTRACT_NEW_LINKS_SQL = f"""
@@ -66,9 +67,18 @@ UNION ALL SELECT 'placed_rows', count(*) FROM sa
 """
 
 
-def extract_new_links(spark: SparkSession, base: str) -> DataFrame:
-    """The new watch rows extract would add: one per external link not stored yet."""
-    return E.extract_new_links(read_table(spark, base, "chat_messages"), read_table(spark, base, "watch_rows"))
+def extract_new_links(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Run extract and return the watch rows it added: one per external link not stored yet.
+
+    Unusable lines go to the quarantine table, the new rows to the watch table at
+    ``root``, and the log tells how many there were.
+    """
+    root = root or work_path(spark, "extract")
+    store = seeded_store(spark, f"{root}/watch", schemas.WATCH_ROWS, read_table(spark, base, "watch_rows"))
+    before = store.latest()
+    report = append_new_links(read_table(spark, base, "chat_messages"), store, quarantine_root=f"{root}/quarantine")
+    LOG.info(report.first()["message"])
+    return store.added_since(before).select(*E.NEW_ROW_COLUMNS)
 
 
 def monthly_new_links(spark: SparkSession, base: str) -> DataFrame:
@@ -86,15 +96,6 @@ def report_message(added: F.Column, first: F.Column, last: F.Column, table: str)
     )
 
 
-def quarantine_new_lines(chat: DataFrame, root: str) -> None:
-    """Add the unusable lines of ``chat`` to the quarantine table at ``root``, each input line once however often it is read."""
-    rejected = M.validate_chat_export(chat)
-    store = TableStore(chat.sparkSession, root, rejected.schema)
-    stored = store.read().select(F.col("export_file").alias("stored_file"), F.col("pos").alias("stored_pos"))
-    same = F.col("export_file").eqNullSafe(F.col("stored_file")) & F.col("pos").eqNullSafe(F.col("stored_pos"))
-    store.append(rejected.join(stored, same, "left_anti"))
-
-
 def watch_rows_of(fresh: DataFrame, start: int) -> DataFrame:
     """New links as unprocessed watch rows, with ids from ``start`` on in order of Date then file order of the message."""
     numbered = with_sequence(fresh, ["Date", "export_file", "pos"], "id", start=start)
@@ -157,25 +158,11 @@ def load_export_files(spark: SparkSession, folder: str, root: str | None = None)
 
 def run_counts(spark: SparkSession, base: str) -> DataFrame:
     """Row counts at each step of the three jobs, as one small table."""
-    chat = read_table(spark, base, "chat_messages")
-    watch = read_table(spark, base, "watch_rows")
-    tax = read_table(spark, base, "taxonomy")
-    todo = todo_rows(watch)
-    steps = [
-        ("messages", chat),
-        ("quarantined", M.validate_chat_export(chat)),
-        ("distinct_links", M.message_links(chat)),
-        ("stored_links", watch.select("Lien_article").where(F.col("Lien_article").isNotNull()).distinct()),
-        ("new_links", E.new_links(chat, watch)),
-        ("todo_rows", todo),
-        ("duplicates", todo.where(is_duplicate())),
-        ("kept_rows", kept_rows(watch)),
-        ("placed_rows", section_assignment(watch, tax)),
+    watch, tax = read_table(spark, base, "watch_rows"), read_table(spark, base, "taxonomy")
+    counts = [
+        M.link_step_counts(read_table(spark, base, "chat_messages"), watch),
+        row_step_counts(watch),
+        section_assignment(watch, tax).agg(F.count("*").alias("placed_rows")),
     ]
-    parts = [df.select(F.lit(name).alias("step")).groupBy("step").agg(F.count(F.lit(1)).alias("rows"))
-             for name, df in steps]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    names = spark.createDataFrame([(n,) for n, _ in steps], "step string")
-    return names.join(out, "step", "left").select("step", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    parts = [c.select(F.explode(F.create_map(*(x for n in c.columns for x in (F.lit(n), F.col(n))))).alias("step", "rows")) for c in counts]
+    return parts[0].unionAll(parts[1]).unionAll(parts[2])

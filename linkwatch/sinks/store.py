@@ -78,6 +78,11 @@ class TableStore:
         changed = [self.path(v, kind) for v, kind in parts if kind == "cells"]
         return self._merged(table, changed) if changed else table
 
+    def added_since(self, version: int) -> DataFrame:
+        """The rows appended after the write of number ``version``, as they were then."""
+        added = [self.path(v, kind) for v, kind, done in self._folders() if done and v > version and kind == "rows"]
+        return self.spark.read.schema(self.schema).parquet(*added) if added else self.spark.createDataFrame([], self.schema)
+
     def _merged(self, table: DataFrame, changed: list[str]) -> DataFrame:
         """``table`` with the latest value of each changed cell: one join by key, which keeps every row once."""
         cells = [f.name for f in self.schema.fields if f.name != self.key]

@@ -5,8 +5,8 @@ import os
 from pyspark.sql.types import StructType
 
 from linkwatch import schemas
-from linkwatch.plans.extract import quarantine_new_lines
 from linkwatch.sinks.keyed_log import batch_writer, read_current
+from linkwatch.sinks.quarantine import quarantine_new_lines
 from linkwatch.sinks.store import TableStore, committed_attempt, write_once
 
 
