@@ -21,6 +21,8 @@ from linkwatch.llm.words import BY_PUNCTUATION, blocks, shingles, word_hashes
 
 #: Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
+#: Rows that are scored together.
+ROWS = 500
 #: First bytes of a word that make its second term.
 STEM = 5
 FACTORS = 4
@@ -140,9 +142,9 @@ def score(docs: DataFrame, model: FactorizationMachine, text: str = "text", to:
     kept = [f for f in docs.schema if f.name != to]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = shared.value.score(terms(batch.column(batch.schema.get_field_index(text)).to_pylist()))
-            columns = [batch.column(batch.schema.get_field_index(f.name)) for f in kept]
+        for rows in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
+            scores = shared.value.score(terms(rows.column(rows.schema.get_field_index(text)).to_pylist()))
+            columns = [rows.column(rows.schema.get_field_index(f.name)) for f in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(scores, pa.float64())], names=[*(f.name for f in kept), to])
 
     return docs.mapInArrow(rate, T.StructType([*kept, T.StructField(to, T.DoubleType())]))
@@ -154,7 +156,10 @@ def held_out(key: str, folds: int, fold: int) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` scored below ``threshold``; columns stay as they are."""
+    """The rows of ``docs`` scored below ``threshold``; columns stay as they are, whatever their names.
+
+    Null and empty texts get the model's bias, which rejects them only where most labelled texts are toxic.
+    """
     model = train(docs, labels, ~held_out("doc_id", 5, 0))
-    scored = score(docs.withColumn("own_text", F.col("text")), model, "own_text", "toxicity_score")
-    return scored.where(F.col("toxicity_score") < threshold).select(docs.columns)
+    own = max(docs.columns, key=len) + "_toxicity"
+    return score(docs, model, to=own).where(F.col(own) < threshold).select(docs.columns)
