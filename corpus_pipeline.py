@@ -7,6 +7,7 @@ Parquet and read again in between. All but the last return the columns of
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,28 @@ def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return bpe.encode(docs.select("doc_id", "text", "lang", "source"), path).drop("text")
 
 
-STAGES = [
+#: Documents that travel between Spark and Python at a time; their texts are long.
+BATCH = 1000
+
+
+def in_small_batches(stage):
+    """``stage`` with at most BATCH documents held at once on either side of a Python step."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+        return stage(spark, docs, base)
+
+    return run_stage
+
+
+STAGES = [(name, in_small_batches(stage)) for name, stage in [
     ("toxicity", remove_toxic),
     ("exact dedup", remove_exact_copies),
     ("near dedup", remove_near_copies),
     ("benchmark decontamination", remove_benchmark_texts),
     ("tokens", tokenize),
-]
+]]
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
