@@ -18,6 +18,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -157,28 +158,32 @@ class Pieces:
         spelled = [SPACE + part.replace(MORE_SPACE, SPACE) for part in parts]
         ours = (self.merge(spelled[:short]) if short else []) + [self.merge_long(part) for part in spelled[short:]]
         theirs = self.library.encode([part.replace(MORE_SPACE, " ") for part in parts], num_threads=1)
-        raw = np.fromiter((i for ids in theirs for i in ids), np.int32).tobytes()
-        at = 0
-        for part, own, ids in zip(parts, ours, theirs):
-            checked = raw[at : at + 4 * len(ids)]
-            at += len(checked)
-            # The library has no ids for an empty text, but a text can end in a space.
-            self.known[part] = checked if part and checked != own else own
-            self.size += len(part)
+        if parts and not parts[0]:
+            theirs[0] = np.frombuffer(ours[0], np.int32).tolist()  # the library has no ids for an empty text, but a text can end in a space
+        raw, ends = np.fromiter(chain.from_iterable(theirs), np.int32).tobytes(), [0, *accumulate(4 * len(ids) for ids in theirs)]
+        if raw != b"".join(ours) or ends[1:] != [*accumulate(map(len, ours))]:
+            ours = [raw[a:b] for a, b in pairwise(ends)]
+        self.known.update(zip(parts, ours))
+        self.size += sum(map(len, parts))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and where each text's ids begin (one entry more than texts)."""
         if self.size > REMEMBERED:
             self.forget()
-        cut = [
-            SPACES.sub(lambda m: " " + MORE_SPACE * (len(m[0]) - 1), " " + t.replace(SPACE, " "))[1:].split(" ") if t else []
-            for t in texts
-        ]
-        if new := {part for parts in cut for part in parts}.difference(self.known):
+        cut = [self.cut(t) if t else [] for t in texts]
+        if new := set(chain.from_iterable(cut)).difference(self.known):
             self.learn(list(new))
         coded = [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
         return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *(len(c) // 4 for c in coded)])
 
+    @staticmethod
+    def cut(text: str) -> list[str]:
+        """Parts of a text, each without the first of the spaces in front of it."""
+        text = text.replace(SPACE, " ")
+        if text[0] == " " or "  " in text:
+            text = SPACES.sub(lambda m: " " + MORE_SPACE * (len(m[0]) - 1), " " + text)[1:]
+        return text.split(" ")
+
     def forget(self) -> None:
         """Start the memory of parts anew."""
         self.known: dict[str, bytes] = {}
