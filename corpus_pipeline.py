@@ -46,18 +46,19 @@ def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 BATCH = 1000
 
 
-def in_small_batches(stage):
-    """``stage`` with at most BATCH documents held at once on either side of a Python step."""
+def sized(stage):
+    """``stage`` with at most BATCH documents held at once on either side of a Python step, and its tables packed tightly."""
 
     @functools.wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+        spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
         return stage(spark, docs, base)
 
     return run_stage
 
 
-STAGES = [(name, in_small_batches(stage)) for name, stage in [
+STAGES = [(name, sized(stage)) for name, stage in [
     ("toxicity", remove_toxic),
     ("exact dedup", remove_exact_copies),
     ("near dedup", remove_near_copies),
