@@ -9,16 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkwatch import schemas
 from linkwatch.functions.text import clean_text_sql
 from linkwatch.operators import complete as C
 from linkwatch.operators import pages as P
+from linkwatch.operators.repeats import merged_repeats, repeat_changes
 from linkwatch.operators.taxonomy import repaired_refs
+from linkwatch.operators.updates import changed_rows
 from linkwatch.operators.watch import is_duplicate, todo_rows
 from linkwatch.plans import sql_fragments as Q
 from linkwatch.session import work_path
 from linkwatch.sinks.store import TableStore, seeded_store, write_once
+from linkwatch.sources.records import read_whole_table
 from linkwatch.sources.tables import read_table
 
 # DuckDB SQL stating the result of each job on its first run.
@@ -64,6 +68,20 @@ missing AS (
 SELECT url, count(*) AS rows, CAST(min(turn) AS INTEGER) AS turn FROM missing GROUP BY url
 """
 
+_FILLED = {c: f"arg_min({c}, id) FILTER ({clean_text_sql(c)} <> '')" for c in ("Titre_article", "Resume", "Lien_veille")}
+MERGE_REPEAT_ROWS_SQL = f"""
+WITH {Q.CATEGORY_NAME_CTES},
+linked AS (SELECT w.*, len(names) > 0 AS named, ({Q.cell_links_sql(clean_text_sql("Lien_article"))})[1] AS link FROM watch_rows w JOIN cn USING (id)),
+sets AS (
+  SELECT min(id) AS id, list(id ORDER BY id)[2:] AS repeats, {_FILLED["Titre_article"]} AS title, {_FILLED["Resume"]} AS summary,
+         {_FILLED["Lien_veille"]} AS issue, arg_min(Categorie, id) FILTER (named) AS refs, bool_or(A_garder) AS keep, bool_or(Lien_veille = '') AS open
+  FROM linked WHERE link IS NOT NULL GROUP BY link HAVING count(*) > 1
+)
+SELECT id, repeats, coalesce(title, Titre_article) AS Titre_article, coalesce(summary, Resume) AS Resume, coalesce(refs, Categorie) AS Categorie,
+       CASE WHEN keep THEN true ELSE A_garder END AS A_garder, coalesce(issue, CASE WHEN open THEN '' END, Lien_veille) AS Lien_veille
+FROM sets JOIN watch_rows USING (id)
+"""
+
 
 def _watch_store(spark: SparkSession, base: str, root: str) -> TableStore:
     return seeded_store(spark, f"{root}/watch", schemas.WATCH_ROWS, read_table(spark, base, "watch_rows"))
@@ -91,6 +109,26 @@ def requeue_rows(spark: SparkSession, base: str, root: str | None = None) -> Dat
     return rows
 
 
+def merge_repeat_rows(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Gather what was entered on several rows of one link on the first of them; the first rows as they are afterwards."""
+    store = _watch_store(spark, base, root or work_path(spark, "merge"))
+    merged = _kept(merged_repeats(store.read(), read_table(spark, base, "taxonomy")), store, "merged")
+    store.update(repeat_changes(store.read(), merged))
+    return merged
+
+
+def sync_watch_copy(spark: SparkSession, download: str, root: str) -> DataFrame:
+    """Replace the stored watch table at ``root`` by a fresh ``download`` of the table service; the rows that differ.
+
+    The download becomes a version of its own, which counts only once it was read to
+    its end: one that was cut off stops the job and leaves the copy as it was.
+    """
+    store = TableStore(spark, f"{root}/watch", schemas.WATCH_ROWS)
+    before = store.read()
+    fields = StructType([f for f in schemas.WATCH_ROWS.fields if f.name != "id"])
+    return changed_rows(before, store.read(store.write(read_whole_table(spark, download, fields))))
+
+
 def store_pages(store: TableStore, fetches: DataFrame) -> DataFrame:
     """Take newer fetch results into the snapshot table, one row per url; returns them.
 

@@ -27,6 +27,15 @@ def read_records(spark: SparkSession, paths, fields: T.StructType) -> DataFrame:
     return raw.select(F.explode("records").alias("r")).select("r.id", "r.fields.*")
 
 
+def read_whole_table(spark: SparkSession, path: str, fields: T.StructType) -> DataFrame:
+    """As ``read_records``, for files that replace a stored table: one without a record list, such as an empty file, is an error too."""
+    raw = spark.read.schema(envelope_schema(fields)).option("multiLine", True).option("mode", "FAILFAST").json(path)
+    files, lists = len(raw.inputFiles()), raw.where("records is not null").count()
+    if not files or lists != files:
+        raise ValueError(f"{path}: {files} files hold {lists} record lists")
+    return read_records(spark, path, fields)
+
+
 # Records per envelope when packing rows for the table service.
 RECORDS_PER_ENVELOPE = 500
 

@@ -10,6 +10,7 @@ from linkwatch import schemas
 from linkwatch.operators.answers import category_agreement
 from linkwatch.operators.intake import exact_medians
 from linkwatch.operators.pages import changed_links, newest_fetches
+from linkwatch.operators.repeats import merged_repeats, repeat_changes
 from linkwatch.operators.taxonomy import category_names
 from linkwatch.operators.watch import kept_rows, todo_rows
 from linkwatch.plans import newsletter, streams, upkeep
@@ -40,6 +41,57 @@ def test_repair_keeps_names_and_ends(spark, folder, tmp_path):
     assert upkeep.repair_category_refs(spark, base, str(tmp_path)).isEmpty()
 
 
+def watch_rows(spark, rows):
+    """Watch rows of the given cells; all others are null."""
+    return spark.createDataFrame([tuple(r.get(c) for c in schemas.WATCH_COLUMNS) for r in rows], schemas.WATCH_ROWS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merging_repeats_ends_and_keeps_links(spark, folder, tmp_path):
+    base, tax = table_dir(folder), read_table(spark, table_dir(folder), "taxonomy")
+    first = rows_of(upkeep.merge_repeat_rows(spark, base, str(tmp_path)))
+    after = watch_at(spark, tmp_path)
+    same = ("id", "Lien_article", "Doublon_lien", "Quel_chanel", "Message", "Date")
+    assert_same(rows_of(after.select(*same)), rows_of(read_table(spark, base, "watch_rows").select(*same)))
+    assert repeat_changes(after, merged_repeats(after, tax)).isEmpty()
+    assert_same(rows_of(upkeep.merge_repeat_rows(spark, base, str(tmp_path))), first)
+
+
+def test_repeats_fill_only_empty_cells(spark):
+    # Rows made up for the test.
+    a = "https://a.example/"
+    watch = watch_rows(spark, [
+        {"id": 1, "Lien_article": f"[x]({a})", "Titre_article": " None ", "Resume": "own", "Categorie": ["L", "99"], "Traitement": ""},
+        {"id": 2, "Lien_article": a, "Titre_article": "title", "Resume": "other", "A_garder": True, "Lien_veille": ""},
+        {"id": 3, "Lien_article": a, "Titre_article": "late", "Categorie": ["L", "1"], "A_garder": False, "Traitement": "done"},
+        {"id": 4, "Lien_article": "no link"}, {"id": 5, "Lien_article": "no link"}, {"id": 6, "Lien_article": "https://b.example/"},
+    ])
+    tax = spark.createDataFrame([(1, "News", "Front", 1)], schemas.TAXONOMY)
+    merged = merged_repeats(watch, tax)
+    assert [tuple(r) for r in merged.collect()] == [(1, [2, 3], "title", "own", ["L", "1"], True, "")]
+    changes = {r["id"]: {k: v for k, v in r.asDict().items() if v is not None and k != "id"} for r in repeat_changes(watch, merged).collect()}
+    assert changes == {1: {"Titre_article": "title", "Categorie": ["L", "1"], "A_garder": True, "Lien_veille": ""},
+                       2: {"A_garder": False, "Traitement": "Ignore : doublon"}}
+    assert merged_repeats(watch.limit(0), tax).isEmpty()
+
+
+def test_a_download_replaces_the_copy_only_when_whole(spark, tmp_path):
+    # Records made up for the test.
+    store = TableStore(spark, f"{tmp_path}/watch", schemas.WATCH_ROWS)
+    store.write(watch_rows(spark, [{"id": 1, "Resume": None, "Message": "a"}, {"id": 2, "Resume": "x"}, {"id": 3, "Categorie": ["L", "1"]}]))
+    before, file = rows_of(store.read()), tmp_path / "download.json"
+    text = '{"records": [{"id": 1, "fields": {"Resume": "", "Message": "A"}}, {"id": 3, "fields": {"Categorie": ["L", "1"]}}, {"id": 4, "fields": {}}]}'
+    for end in (0, 1, 9, 12, 13, 40, 67, 68, len(text) - 2, len(text) - 1):
+        file.write_text(text[:end])
+        with pytest.raises(Exception):
+            upkeep.sync_watch_copy(spark, str(file), str(tmp_path))
+        assert rows_of(store.read()) == before
+    file.write_text(text)
+    changes = {tuple(r)[:2]: r["columns"] for r in upkeep.sync_watch_copy(spark, str(file), str(tmp_path)).collect()}
+    assert changes == {(1, "edited"): ["Message", "Resume"], (2, "deleted"): [], (4, "added"): []}
+    assert upkeep.sync_watch_copy(spark, str(file), str(tmp_path)).isEmpty()
+
+
 def test_requeued_rows_are_todo_again(spark, tmp_path):
     base = table_dir("sf0.01")
     rows = upkeep.requeue_rows(spark, base, str(tmp_path))
