@@ -74,6 +74,19 @@ def test_resume_equals_single_run(spark, small, tmp_path, limit):
     assert_same(rows_of(complete.resume_complete(spark, small, STAMP, limit, root=str(tmp_path / "r"))), full)
 
 
+def test_rounds_share_one_set_of_updates(spark, small, tmp_path, monkeypatch):
+    from linkwatch import schemas
+    from linkwatch.operators.watch import todo_rows
+    from linkwatch.sinks.store import TableStore
+
+    made, whole = [], complete.C.complete_updates
+    monkeypatch.setattr(complete.C, "complete_updates", lambda *a: made.append(a) or whole(*a))
+    complete.resume_complete(spark, small, STAMP, 5, root=str(tmp_path / "r"))
+    todo = todo_rows(read_table(spark, small, "watch_rows")).count()
+    rounds = [kind for _, kind, _ in TableStore(spark, str(tmp_path / "r/watch"), schemas.WATCH_ROWS)._folders()].count("cells")
+    assert len(made) == 1 and rounds == -(-todo // 5) > 1
+
+
 def test_resume_after_stop(spark, small, tmp_path):
     from linkwatch import schemas
     from linkwatch.sinks.store import seeded_store
