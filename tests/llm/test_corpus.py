@@ -128,6 +128,31 @@ def test_passages_with_a_changed_word_are_found_in_long_texts(spark):
     assert passages.repeated_passages(frame(spark, texts).repartition(8)).where("links > 0").count() >= 2 * 380
 
 
+def test_passage_classes_match_comparing_all_passages(spark):
+    # Ten passages, each in texts that change it at one place, near an end or in the middle; some twice or between common lines.
+    rng, texts = random.Random(8), [None, "", words(70, 49), words(70, 49)]
+    line = words(71, 12)
+    for i in range(10):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(50)]
+        at = rng.randrange(3, 47)
+        for changed in (own, [*own[:at], "new", *own[at + 1 :]], [*own[:at], "more", *own[at:]], own[:at] + own[at + 1 :], own[:44], own[3:48], [*own[:at], "two", "words", *own[at + 2 :]]):
+            texts.append(" ".join([words(rng.random(), 9), *changed, words(rng.random(), 9), *([line] * (i % 4))]))
+
+    def passages_of(t):
+        w = (t or "").split()
+        return [{tuple(w[j : j + 5]) for j in range(i, i + 46)} for i in range(len(w) - 49)]
+
+    sets, least = [passages_of(t) for t in texts], list(range(len(texts)))
+    linked = [(a, b) for a in range(len(texts)) for b in range(a) if any(5 * len(p & q) >= 4 * len(p | q) for p in sets[a] for q in sets[b])]
+    for _ in texts:
+        for a, b in linked:
+            least[a] = least[b] = min(least[a], least[b])
+    others = [[j for j, d in enumerate(least) if d == c and j != i] for i, c in enumerate(least)]
+    expected = {i: (len(o), min(o, default=None)) for i, o in enumerate(others)}
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["links"], r["first_id"]) for r in found} == expected
+
+
 def test_toxic_texts_are_told_apart(spark):
     # Made-up insults in otherwise equal texts.
     texts = [words(i, 30) + (" grobnak" if i % 4 == 0 else "") for i in range(200)] + [None, ""]
