@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from linkwatch.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
-from linkwatch.llm.tables import stored
+from linkwatch.llm.tables import file_place, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -23,17 +23,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group with equal text."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, file_place(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    return near_dedup.drop_near_copies(docs, file_place(docs))
 
 
 def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{base}/benchmark.parquet"), file_place(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

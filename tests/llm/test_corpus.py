@@ -5,13 +5,18 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from linkwatch.llm import bpe, decontamination, exact_dedup, language, lm_score, near_dedup, passages, personal_data, secrets, toxicity
+from linkwatch.llm.tables import stored
+from linkwatch.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -71,6 +76,31 @@ def test_rows_without_or_with_repeated_ids_are_dropped_one_by_one(spark):
     assert all(d.columns == docs.columns for d in left)
 
 
+def test_stages_tell_rows_apart_without_writing_the_documents_again(spark, tmp_path):
+    # Ids are missing or come twice, and texts too.
+    docs = frame(spark).withColumn("doc_id", F.expr("if(doc_id % 3 = 0, null, doc_id div 2)"))
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", " ".join(LONG.split()[50:70]))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    read, root = spark.read.parquet(f"{tmp_path}/documents.parquet"), Path(checkpoint_root(spark).removeprefix("file:"), "linkwatch")
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        before = set(root.glob("rows-*"))
+        left = Counter(r["text"] for r in stage(spark, read, str(tmp_path)).collect())
+        assert set(root.glob("rows-*")) == before
+        assert left == Counter(r["text"] for r in stage(spark, frame(spark, [r["text"] for r in read.collect()]), str(tmp_path)).collect()), name
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        return {p for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString() for p in Path(d).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    counts = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and counts.count() == 7
+
+
 def test_benchmark_passages_are_found_word_for_word(spark):
     item = " ".join(LONG.split()[50:70])
     docs = [LONG, LONG.upper(), words(5, 100), " ".join(LONG.split()[50:59]), None, "", "short item", "a short-item b"]
