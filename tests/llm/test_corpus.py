@@ -158,6 +158,16 @@ def test_passages_with_a_changed_word_are_found_in_long_texts(spark):
     assert passages.repeated_passages(frame(spark, texts).repartition(8)).where("links > 0").count() >= 2 * 380
 
 
+def test_repeated_passages_write_little_more_than_the_texts(spark):
+    # Forty copies of one made-up text, each with other words at every 47th place.
+    rng, root = random.Random(5), Path(checkpoint_root(spark).removeprefix("file:"), "linkwatch")
+    base = [str(rng.random()) for _ in range(3000)]
+    texts = [" ".join(f"other{i * 99 + j}" if j % 47 == i else w for j, w in enumerate(base)) for i in range(40)]
+    before = set(root.glob("*"))
+    assert passages.repeated_passages(frame(spark, texts)).where("links > 0").count() == 40
+    assert sum(p.stat().st_size for d in set(root.glob("*")) - before for p in d.glob("*.parquet")) < 4 * sum(map(len, texts))
+
+
 def test_passage_classes_match_comparing_all_passages(spark):
     # Ten passages, each in texts that change it at one place, near an end or in the middle; some twice or between common lines.
     rng, texts = random.Random(8), [None, "", words(70, 49), words(70, 49)]
